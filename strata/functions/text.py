@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import round_half_even
-
 
 def grouped_number(value: Column, digits: int, signed: bool) -> Column:
     """Text of `value` with ',' thousands separators and `digits` decimals.
 
-    Rounding is half to even on the binary value. A leading '+' is added for
-    positive values when `signed`, '-' for negative ones, and a value that
-    rounds to zero is written without a sign (never '-0').
+    `format_number` rounds the exact binary value, ties to even (the double
+    nearest 2.675 lies just below it, so it gives '2.67'). A leading '+' is added
+    for positive values when `signed`, '-' for negative ones, and a value
+    whose text is all zeros carries no sign (never '-0').
     """
-    rounded = round_half_even(value, digits)
-    magnitude = F.format_number(F.abs(rounded), digits)
+    magnitude = F.format_number(F.abs(value), digits)
+    zero = magnitude.rlike(r"^[0.,]+$")
     sign = (
-        F.when(rounded < 0, F.lit("-"))
-        .when((rounded > 0) & F.lit(signed), F.lit("+"))
+        F.when(zero, F.lit(""))
+        .when(value < 0, F.lit("-"))
+        .when((value > 0) & F.lit(signed), F.lit("+"))
         .otherwise(F.lit(""))
     )
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(F.concat(sign, magnitude))
