@@ -8,7 +8,7 @@ map-side, and arrival order (`landed_at`) plays no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import run_dir
@@ -48,24 +48,31 @@ def current_cells(cube_docs: DataFrame) -> DataFrame:
     Copies of a document need no separate deduplication: they give equal
     candidates to the same `max_by`.
     """
-    cells = cube_cells(cube_docs, dedupe=False).withColumn("cell", cell_name(F.col("coords")))
-    picked = F.max_by(F.struct("value", "doc_id", "fetched_at", "coords"), F.struct("fetched_at", "doc_id"))
+    return current_of(decode_cells(parse_cubes(cube_docs)))
+
+
+def current_of(cells: DataFrame) -> DataFrame:
+    """Latest fetch per (area, table, cell) of decoded cells, with `codes`."""
+    cells = cells.withColumn("cell", cell_name(F.col("coords")))
+    picked = F.max_by(F.struct("value", "doc_id", "fetched_at", codes_map(F.col("coords")).alias("codes")),
+                      F.struct("fetched_at", "doc_id"))
     g = cells.groupBy("country_code", "table_code", "cell").agg(picked.alias("_c"))
-    return g.select("country_code", "table_code", "cell", "_c.value", "_c.doc_id", "_c.fetched_at",
-                    codes_map(F.col("_c.coords")).alias("codes"))
+    return g.select("country_code", "table_code", "cell", "_c.value", "_c.doc_id", "_c.fetched_at", "_c.codes")
 
 
 def latest_cube_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value of every cube cell per area and table."""
-    return current_cells(Tables(spark, data_dir).cube_docs).drop("codes")
+    cells = decode_cells(parse_cubes(Tables(spark, data_dir).cube_docs), labels=False)
+    cells = cells.withColumn("cell", cell_name(F.col("coords")))
+    picked = F.max_by(F.struct("value", "doc_id", "fetched_at"), F.struct("fetched_at", "doc_id"))
+    g = cells.groupBy("country_code", "table_code", "cell").agg(picked.alias("_c"))
+    return g.select("country_code", "table_code", "cell", "_c.value", "_c.doc_id", "_c.fetched_at")
 
 
 def cube_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell value that changed from one fetch of the same area and table
     to the next (fetched_at, then doc_id order). Null against a number is a
     change; two nulls are equal; the first fetch of a cell gives no row."""
-    from pyspark.sql import Window
-
     cells = cube_cells(Tables(spark, data_dir).cube_docs).withColumn("cell", cell_name(F.col("coords")))
     cells = cells.select("country_code", "table_code", "cell", "doc_id", "fetched_at", "value")
     w = Window.partitionBy("country_code", "table_code", "cell").orderBy("fetched_at", "doc_id")
@@ -161,13 +168,15 @@ def monthly_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_months(Tables(spark, data_dir).series_docs)
 
 
-def catalogued_months(series_docs: DataFrame, catalog: DataFrame, measure: str | None = None) -> DataFrame:
+def catalogued_months(series_docs: DataFrame, catalog: DataFrame, measure: str | None = None,
+                      months: DataFrame | None = None) -> DataFrame:
     """Current months of catalogued series, with the catalog's area, measure
-    and unit. The catalog grows with the data; Spark picks the join strategy."""
+    and unit. The catalog grows with the data; Spark picks the join strategy.
+    `months` may supply already computed current months."""
     cat = catalog.select("series_id", F.col("country_code").alias("_cat_country"), "measure", "unit")
     if measure is not None:
         cat = cat.where(F.col("measure") == measure)
-    m = current_months(series_docs).join(cat, "series_id", "inner")
+    m = (months if months is not None else current_months(series_docs)).join(cat, "series_id", "inner")
     return m.withColumn("country_code", F.col("_cat_country")).drop("_cat_country")
 
 

@@ -9,6 +9,7 @@ area, one row per area, industry and year.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +19,14 @@ from strata.operators.facts import current_facts
 from strata.plans.landing import (
     catalogued_months,
     cube_cells,
-    current_cells,
+    current_months,
+    current_of,
     dimensions_of,
     quarantine,
     usable_docs,
 )
 from strata.session import run_dir
-from strata.sources.jsonstat import codes_map, dimension_categories, parse_cubes
+from strata.sources.jsonstat import codes_map, decode_cells, dimension_categories, parse_cubes
 from strata.sources.tables import Tables
 
 YEARS = (2010, 2024)
@@ -41,30 +43,55 @@ PANEL_SCHEMAS = {
 
 
 class Landing:
-    """Shared decoded views of one data set's landing zone for one job.
-
-    Current cells and cube dimensions are used by several panels; each is
-    defined once here so a job that builds all panels plans them once.
+    """Decoded views of one data set's landing zone for one job.
+
+    Used lazily, every panel decodes what it needs. A job that builds several
+    panels first calls `stage(folder)`: the cube documents are parsed once
+    (kept for the step) into current cells and cube dimensions, the bundles
+    into current monthly values, all written as tables under `folder`; the
+    panels then read those tables, and the lineage of the landing decode is
+    cut there.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cube_docs: DataFrame | None = None,
-                 series_docs: DataFrame | None = None):
+                 series_docs: DataFrame | None = None, staged: dict[str, DataFrame] | None = None):
+        self.spark = spark
         self.t = Tables(spark, data_dir)
+        self.data_dir = data_dir
         self.cube_docs = cube_docs if cube_docs is not None else self.t.cube_docs
         self.series_docs = series_docs if series_docs is not None else self.t.series_docs
+        self.staged = staged or {}
+
+    def stage(self, folder: str) -> "Landing":
+        parsed = parse_cubes(self.cube_docs).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current_of(decode_cells(parsed, labels=False)).write.mode("overwrite").parquet(f"{folder}/cells")
+            dimensions_of(dimension_categories(parsed)).write.mode("overwrite").parquet(f"{folder}/dims")
+        finally:
+            parsed.unpersist()
+        current_months(self.series_docs).write.mode("overwrite").parquet(f"{folder}/months")
+        read = self.spark.read.parquet
+        return Landing(self.spark, self.data_dir, self.cube_docs, self.series_docs,
+                       {"cells": read(f"{folder}/cells"), "dims": read(f"{folder}/dims"),
+                        "months": read(f"{folder}/months")})
 
     def cells(self, table_code: str) -> DataFrame:
-        docs = self.cube_docs.where(F.col("table_code") == table_code)
-        c = current_cells(docs)
+        if "cells" in self.staged:
+            c = self.staged["cells"].where(F.col("table_code") == table_code)
+        else:
+            docs = self.cube_docs.where(F.col("table_code") == table_code)
+            c = current_of(decode_cells(parse_cubes(docs), labels=False))
         return c.withColumn("year", H.year_of(F.col("codes")))
 
     def dims(self, table_code: str) -> DataFrame:
+        if "dims" in self.staged:
+            return self.staged["dims"].where(F.col("table_code") == table_code)
         docs = self.cube_docs.where(F.col("table_code") == table_code)
         return dimensions_of(dimension_categories(parse_cubes(docs)))
 
     def months(self, measure: str) -> DataFrame:
-        return catalogued_months(self.series_docs, self.t.series_catalog, measure).where(
-            F.col("year").between(*YEARS))
+        return catalogued_months(self.series_docs, self.t.series_catalog, measure,
+                                 self.staged.get("months")).where(F.col("year").between(*YEARS))
 
 
 # ---------------------------------------------------------------- unemployment
@@ -333,7 +360,7 @@ def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tup
     """Build and write the three panels under `out_dir/<panel>`, replacing
     earlier versions. A panel with no rows is not written; a failure in one
     panel does not stop the others. Returns (panel, written, n_rows)."""
-    land = unusable_dropped(spark, data_dir, out_dir)
+    land = unusable_dropped(spark, data_dir, out_dir).stage(f"{out_dir}/_staged")
     report = []
     for name, df in build_panels(land).items():
         path = f"{out_dir}/{name}"

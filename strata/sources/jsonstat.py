@@ -67,8 +67,8 @@ def _codes_in_order(dim: Column) -> Column:
 def parse_cubes(docs: DataFrame) -> DataFrame:
     """Parse each cube body once; add decoded parts and a `usable` flag.
 
-    Adds `_dims` (array of dimension, codes, labels, size, stride in id
-    order), `_values` / `_value_map`, `_n_cells` and `reason` (null when the
+    Adds `_dims` (array of dimension, codes and their labels by position,
+    size, stride in id order), `_values` / `_value_map`, `_n_cells` and `reason` (null when the
     document is usable; else 'not_dataset' or 'size_mismatch'). Bodies that
     are null or not a JSON object parse to nulls and read as not a dataset.
     """
@@ -79,13 +79,20 @@ def parse_cubes(docs: DataFrame) -> DataFrame:
     values = F.when(_starts_with(raw_value, "["), F.from_json(raw_value, ArrayType(StringType())))
     value_map = F.when(_starts_with(raw_value, "{"), F.from_json(raw_value, MapType(StringType(), StringType())))
     n_cells = F.aggregate(sizes, F.lit(1).cast("long"), lambda acc, x: acc * x)
-    dim_info = F.transform(ids, lambda d, i: F.struct(
-        d.alias("dimension"),
-        _codes_in_order(F.try_element_at(dims, d)).alias("codes"),
-        F.try_element_at(dims, d)["category"]["label"].alias("labels"),
-        F.try_element_at(sizes, i + 1).alias("size"),
-        F.aggregate(F.slice(sizes, i + 2, F.size(sizes)), F.lit(1).cast("long"), lambda acc, x: acc * x).alias("stride"),
-    ))
+    def describe(d, i):
+        labels = F.try_element_at(dims, d)["category"]["label"]
+        codes = _codes_in_order(F.try_element_at(dims, d))
+        return F.struct(
+            d.alias("dimension"),
+            codes.alias("codes"),
+            # labels aligned with codes (the code when unlabelled), so a cell's
+            # label is an array index rather than a map search
+            F.transform(codes, lambda c: F.coalesce(F.try_element_at(labels, c), c)).alias("labels"),
+            F.try_element_at(sizes, i + 1).alias("size"),
+            F.aggregate(F.slice(sizes, i + 2, F.size(sizes)), F.lit(1).cast("long"), lambda acc, x: acc * x).alias("stride"),
+        )
+
+    dim_info = F.transform(ids, describe)
     not_dataset = (
         ids.isNull() | sizes.isNull() | dims.isNull() | raw_value.isNull()
         | (values.isNull() & value_map.isNull())
@@ -104,24 +111,27 @@ def parse_cubes(docs: DataFrame) -> DataFrame:
     ).withColumn("usable", F.col("reason").isNull())
 
 
-def decode_cells(parsed: DataFrame) -> DataFrame:
+def decode_cells(parsed: DataFrame, labels: bool = True) -> DataFrame:
     """One row per cell of each usable parsed cube.
 
     Cell `position` runs over 0..product(size)-1; on dimension i its category
     is the one at (position div stride_i) mod size_i, with stride_i the
     product of the later sizes. `coords` lists (dimension, code, label) in id
-    order, the label falling back to the code.
+    order, the label falling back to the code; with `labels=False` labels are
+    left null for jobs that select on codes only.
     """
-    ok = parsed.where(F.col("usable") & (F.col("_n_cells") > 0))
+    # The usability test sits inside the explode rather than in a filter: a
+    # filter would be pushed below the parse and re-parse the body per field.
     pos = F.col("position")
-    cells = ok.select(
-        *META, "_dims", "_values", "_value_map",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_cells") - 1)).alias("position"))
+    positions = F.when(F.col("usable") & (F.col("_n_cells") > 0),
+                       F.sequence(F.lit(0).cast("long"), F.col("_n_cells") - 1))
+    cells = parsed.select(*META, "_dims", "_values", "_value_map", F.explode(positions).alias("position"))
 
     def coord(d):
-        code = F.try_element_at(d["codes"], (F.floor(pos / d["stride"]) % d["size"] + 1).cast("int"))
-        return F.struct(d["dimension"].alias("dimension"), code.alias("code"),
-                        F.coalesce(F.try_element_at(d["labels"], code), code).alias("label"))
+        k = (F.floor(pos / d["stride"]) % d["size"] + 1).cast("int")
+        label = F.try_element_at(d["labels"], k) if labels else F.lit(None).cast("string")
+        return F.struct(d["dimension"].alias("dimension"), F.try_element_at(d["codes"], k).alias("code"),
+                        label.alias("label"))
 
     value = F.coalesce(F.try_element_at(F.col("_values"), (pos + 1).cast("int")),
                        F.try_element_at(F.col("_value_map"), pos.cast("string")))
@@ -151,11 +161,10 @@ def codes_map(coords: Column) -> Column:
 def dimension_categories(parsed: DataFrame) -> DataFrame:
     """One row per (usable document, dimension, category) with the dimension's
     place in `id`, the category's position and its label (or code)."""
-    ok = parsed.where(F.col("usable"))
-    dims = ok.select(*META, F.posexplode("_dims").alias("dimension_position", "_d"))
+    dims = parsed.select(*META, F.posexplode(F.when(F.col("usable"), F.col("_dims"))).alias("dimension_position", "_d"))
+    pairs = F.arrays_zip(F.col("_d.codes").alias("code"), F.col("_d.labels").alias("label"))
     cats = dims.select(*META, F.col("_d.dimension").alias("dimension"), "dimension_position",
-                       F.col("_d.labels").alias("_labels"),
-                       F.posexplode("_d.codes").alias("position", "code"))
+                       F.posexplode(pairs).alias("position", "_c"))
     return cats.select(*META, "dimension", F.col("dimension_position").cast("int").alias("dimension_position"),
-                       "code", F.col("position").cast("int").alias("position"),
-                       F.coalesce(F.try_element_at(F.col("_labels"), F.col("code")), F.col("code")).alias("label"))
+                       F.col("_c.code").alias("code"), F.col("position").cast("int").alias("position"),
+                       F.col("_c.label").alias("label"))
