@@ -77,8 +77,3 @@ def per_period_mean(df: DataFrame, value: str, period: str = "year") -> DataFram
     be broadcast back to the rows; the aggregate combines map-side.
     """
     return df.groupBy(period).agg(F.avg(value).alias("_period_mean"))
-
-
-def previous_in_order(df: DataFrame, value: str, order: Sequence[str]) -> Column:
-    """The previous row's value in one global order (for one row per entity)."""
-    return F.lag(F.col(value)).over(Window.orderBy(*order))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_decimal
 from strata.operators.facts import annual_rate_star, industry_star, star
+from strata.operators.ordering import with_previous
 from strata.operators.series import (
     first_value,
     growth_pct,
     per_period_mean,
-    previous_in_order,
     previous_value,
     quantile_bucket,
     whole_series,
@@ -121,20 +121,20 @@ def did_by_entity(spark: SparkSession, data_dir: str, pre=(2015, 2019), post=(20
     """Change of mean unemployment from the pre to the post window per area
     (3 dp), and its difference from the previous area in name order.
 
-    The last step orders one row per area globally; it sees only the
-    per-area aggregate, never the facts.
+    The previous area comes from a distributed global row number over the
+    per-area aggregate, joined to itself on row number - 1.
     """
     f = annual_rate_star(Tables(spark, data_dir), min(pre[0], post[0]), max(pre[1], post[1]))
     m = window_means(f, "unemployment_rate", {"pre": pre, "post": post}, entity=["country_code", "country_name"],
                      as_double=False)
     m = m.withColumn("delta", round_decimal(F.col("post_avg") - F.col("pre_avg"), 3))
-    prev = previous_in_order(m, "delta", ["country_name", "country_code"])
+    m = with_previous(m, "delta", ["country_name", "country_code"], "_prev_delta")
     return m.select(
         "country_code", "country_name",
         F.col("pre_avg").cast(D).alias("pre_avg"),
         F.col("post_avg").cast(D).alias("post_avg"),
         F.col("delta").cast(D).alias("delta"),
-        (F.col("delta") - prev).cast(D).alias("did_estimate"),
+        (F.col("delta") - F.col("_prev_delta")).cast(D).alias("did_estimate"),
     )
 
 

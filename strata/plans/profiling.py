@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.facts import NATURAL_KEYS, current_facts, with_country, with_industry
+from strata.operators.ordering import exact_quantiles
 from strata.sources.tables import ALL_TABLES, Tables
 
 MEASURE_COLUMNS = (
@@ -96,15 +97,27 @@ def describe_measures(spark: SparkSession, data_dir: str, columns=MEASURE_COLUMN
     """Count, mean, sample std, min, exact interpolated quartiles and max of
     every stored measure over all rows.
 
-    The exact `percentile` aggregate keeps a map of distinct values to counts
-    per measure and merges partial maps, so its memory grows with the number
-    of distinct values; `approx_describe` is the bounded-memory form.
+    Moments come from one partially aggregated pass; the quartiles from a
+    distributed sort of each measure's values (`exact_quantiles`), so no task
+    ever holds a whole measure. `approx_describe` is the one-pass sketch form.
     """
-    def quartiles(v):
-        return F.percentile(v, [0.25, 0.5, 0.75])
-
-    return _describe(spark, data_dir, quartiles, columns).select(
-        "table_name", "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    t = Tables(spark, data_dir)
+    values = None
+    for table, col in columns:
+        part = t.get(table).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                                   F.col(col).cast(D).alias("v"))
+        values = part if values is None else values.unionByName(part)
+    keys = ["table_name", "column_name"]
+    moments = values.groupBy(*keys).agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    q = exact_quantiles(values, keys, "v", [0.25, 0.5, 0.75])
+    wide = q.groupBy(*keys).pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+    wide = wide.select(*keys, *[F.col(f"`{c}`").alias(n) for c, n in (("0.25", "p25"), ("0.5", "p50"), ("0.75", "p75"))])
+    names = spark.createDataFrame(list(columns), "table_name STRING, column_name STRING")
+    out = names.join(moments, keys, "left").join(wide, keys, "left")
+    return out.select(*keys, F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+                      "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def approx_describe(spark: SparkSession, data_dir: str, columns=MEASURE_COLUMNS, accuracy: int = 10000) -> DataFrame:
