@@ -92,3 +92,18 @@ def pearson_p_value(r: Column, n: Column) -> Column:
         .when(F.abs(r) >= F.lit(1.0), F.lit(0.0))
         .otherwise(beta.cast("double"))
     )
+
+
+def coerce_numeric(c: Column) -> Column:
+    """Text or number to double; junk text and NaN become null, never an error."""
+    d = c.try_cast("double")
+    return F.when(~F.isnan(d), d)
+
+
+def period_bucket(period: Column, windows: dict[str, tuple[int, int]]) -> Column:
+    """Label of the first inclusive (first, last) window holding the period, else null."""
+    out = None
+    for name, (lo, hi) in windows.items():
+        out = (F.when(period.between(lo, hi), F.lit(name)) if out is None
+               else out.when(period.between(lo, hi), F.lit(name)))
+    return out

@@ -90,12 +90,15 @@ def cube_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions_of(cats)
 
 
-def dimensions_of(cats: DataFrame) -> DataFrame:
+def dimensions_of(cats: DataFrame, counts: bool = True) -> DataFrame:
+    """Per (area, table, dimension, code): place, position and label from the
+    latest document holding the code, and with `counts` the number of
+    distinct documents holding it."""
     picked = F.max_by(F.struct("dimension_position", "position", "label"), F.struct("fetched_at", "doc_id"))
-    g = cats.groupBy("country_code", "table_code", "dimension", "code").agg(
-        picked.alias("_l"), F.count_distinct("doc_id").alias("n_docs"))
+    aggs = [picked.alias("_l")] + ([F.count_distinct("doc_id").alias("n_docs")] if counts else [])
+    g = cats.groupBy("country_code", "table_code", "dimension", "code").agg(*aggs)
     return g.select("country_code", "table_code", "dimension", "code", "_l.dimension_position", "_l.position",
-                    "_l.label", "n_docs")
+                    "_l.label", *(["n_docs"] if counts else []))
 
 
 def cube_slice(spark: SparkSession, data_dir: str, table_code: str = "UNEMP",

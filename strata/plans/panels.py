@@ -26,6 +26,7 @@ from strata.plans.landing import (
     usable_docs,
 )
 from strata.session import run_dir
+from strata.sources.csv import read_csv, write_csv
 from strata.sources.jsonstat import codes_map, decode_cells, dimension_categories, parse_cubes
 from strata.sources.tables import Tables
 
@@ -66,7 +67,7 @@ class Landing:
         parsed = parse_cubes(self.cube_docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             current_of(decode_cells(parsed, labels=False)).write.mode("overwrite").parquet(f"{folder}/cells")
-            dimensions_of(dimension_categories(parsed)).write.mode("overwrite").parquet(f"{folder}/dims")
+            dimensions_of(dimension_categories(parsed), counts=False).write.mode("overwrite").parquet(f"{folder}/dims")
         finally:
             parsed.unpersist()
         current_months(self.series_docs).write.mode("overwrite").parquet(f"{folder}/months")
@@ -87,7 +88,7 @@ class Landing:
         if "dims" in self.staged:
             return self.staged["dims"].where(F.col("table_code") == table_code)
         docs = self.cube_docs.where(F.col("table_code") == table_code)
-        return dimensions_of(dimension_categories(parse_cubes(docs)))
+        return dimensions_of(dimension_categories(parse_cubes(docs)), counts=False)
 
     def months(self, measure: str) -> DataFrame:
         return catalogued_months(self.series_docs, self.t.series_catalog, measure,
@@ -313,29 +314,13 @@ def pivot_measures(spark: SparkSession, data_dir: str, measures=("Lonn", "Syssel
 
 # ---------------------------------------------------------------- export
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing the previous export; fields holding
-    the delimiter, quotes or line breaks are quoted, quotes doubled."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headed CSV export, matching columns by header name (not position)
-    and applying the declared types."""
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("nullValue", "").option("emptyValue", "").csv(path))
-    fields = [f.strip().split(" ") for f in schema.split(",")]
-    return raw.select(*[F.col(f"`{name}`").cast(typ.lower()).alias(name) for name, typ in fields])
-
-
 def panel_export_csv(spark: SparkSession, data_dir: str, start_year: int = 2010, end_year: int = 2024,
                      out_dir: str | None = None) -> DataFrame:
     """Export the employment panel of a year range as headed CSV and return it
     as read back from the files under the panel's declared schema."""
     out_dir = out_dir or run_dir(spark, "employment_csv")
     rows = employment_rows(Landing(spark, data_dir)).where(F.col("year").between(start_year, end_year))
-    export_csv(rows, out_dir)
+    write_csv(rows, out_dir)
     return read_csv(spark, out_dir, PANEL_SCHEMAS["employment"])
 
 
