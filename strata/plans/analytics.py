@@ -257,3 +257,19 @@ def latest_wages(spark: SparkSession, data_dir: str, start_year: int = 2010, end
         "country_code", "country_name", "industry", "year",
         F.col("wage_annual_usd_ppp").cast(D).alias("wage_annual_usd_ppp"),
     )
+
+
+def youth_gap(spark: SparkSession, data_dir: str, youth: str = "15-24", overall: str = "total") -> DataFrame:
+    """Annual youth unemployment against the all-ages rate per area and year:
+    both rates, the gap in points and the ratio (2 dp). Area-years lacking
+    either rate give no row."""
+    t = Tables(spark, data_dir)
+    f = t.unemployment_facts.where(F.col("month").isNull() & F.col("age_group").isin(youth, overall))
+    f = star(f, "unemployment", t.countries)
+    r = F.col("unemployment_rate")
+    g = f.groupBy("country_code", "country_name", "year").agg(
+        F.max(F.when(F.col("age_group") == youth, r)).alias("y"), F.max(F.when(F.col("age_group") == overall, r)).alias("o"))
+    g = g.where(F.col("y").isNotNull() & F.col("o").isNotNull())
+    return g.select("country_code", "country_name", "year", F.col("y").cast(D).alias("youth_rate"),
+                    F.col("o").cast(D).alias("total_rate"), (F.col("y") - F.col("o")).cast(D).alias("gap"),
+                    round_decimal(F.try_divide(F.col("y"), F.col("o")), 2).cast(D).alias("ratio"))

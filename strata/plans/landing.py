@@ -246,3 +246,36 @@ def landing_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     q = quarantine(t.cube_docs, t.series_docs)
     q.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# ---------------------------------------------------------------- coverage
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogued series, the span of its current monthly values and the
+    months missing inside it ('YYYY-MM', ascending): a coverage check of the
+    landing zone. A series' month list is bounded by its span of months."""
+    t = Tables(spark, data_dir)
+    m = catalogued_months(t.series_docs, t.series_catalog).withColumn(
+        "_m", F.col("year") * 12 + F.col("month") - 1)
+    g = m.groupBy("series_id", "country_code", "measure").agg(
+        F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.count(F.lit(1)).alias("n_months"),
+        F.collect_set("_m").alias("_have"))
+    missing = F.array_except(F.sequence(F.col("_first"), F.col("_last")), F.col("_have"))
+    def as_text(c):
+        return F.format_string("%04d-%02d", F.floor(c / 12).cast("int"), (c % 12 + 1).cast("int"))
+
+    label = F.transform(F.array_sort(missing), as_text)
+    return g.select("series_id", "country_code", "measure", as_text(F.col("_first")).alias("first_month"),
+                    as_text(F.col("_last")).alias("last_month"), "n_months", label.alias("missing_months"))
+
+
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, table and fetch: how many cells it revised against the
+    previous fetch holding them, how many of those changed between a value
+    and null, and the mean absolute change of the numeric revisions."""
+    r = cube_revisions(spark, data_dir)
+    numeric = F.col("value").isNotNull() & F.col("prev_value").isNotNull()
+    return r.groupBy("country_code", "table_code", "doc_id", "fetched_at").agg(
+        F.count(F.lit(1)).alias("n_revised"),
+        F.count_if(~numeric).alias("n_null_changes"),
+        F.avg(F.when(numeric, F.abs(F.col("value") - F.col("prev_value")))).alias("mean_abs_change"))

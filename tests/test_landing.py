@@ -257,3 +257,36 @@ def test_series_route_writes_one_folder_per_measure(spark, odd, tmp_path):
 def test_timestamps_are_naive(spark, odd):
     r = landing.latest_cube_cells(spark, odd).first()
     assert isinstance(r.fetched_at, datetime) and r.fetched_at.tzinfo is None
+
+
+def test_series_gaps(spark, odd):
+    docs = _unique(_rows(f"{odd}/series_docs.parquet"))
+    catalog = {r["series_id"]: r for r in _rows(f"{odd}/series_catalog.parquet")}
+    have = {}
+    for (_, _, _, _, _, sid, year, period, _, _) in [o for d in docs for o in brute_observations(d)]:
+        m = re.fullmatch(r"M(0[1-9]|1[0-2])", period or "")
+        if m and sid in catalog:
+            have.setdefault(sid, set()).add(year * 12 + int(m.group(1)) - 1)
+    got = {r.series_id: r for r in landing.series_gaps(spark, odd).collect()}
+    assert set(got) == set(have)
+    for sid, months in have.items():
+        lo, hi = min(months), max(months)
+        text = [f"{x // 12:04d}-{x % 12 + 1:02d}" for x in range(lo, hi + 1) if x not in months]
+        r = got[sid]
+        assert (r.n_months, r.missing_months, r.country_code) == (len(months), text, catalog[sid]["country_code"])
+        assert r.first_month == f"{lo // 12:04d}-{lo % 12 + 1:02d}"
+
+
+def test_revision_summary(spark, odd):
+    rev = landing.cube_revisions(spark, odd).collect()
+    want = {}
+    for r in rev:
+        k = (r.country_code, r.table_code, r.doc_id, r.fetched_at)
+        n, nulls, diffs = want.get(k, (0, 0, []))
+        numeric = r.value is not None and r.prev_value is not None
+        want[k] = (n + 1, nulls + (not numeric), diffs + ([abs(r.value - r.prev_value)] if numeric else []))
+    got = {(r.country_code, r.table_code, r.doc_id, r.fetched_at): r for r in landing.revision_summary(spark, odd).collect()}
+    assert set(got) == set(want) and want
+    for k, (n, nulls, diffs) in want.items():
+        assert (got[k].n_revised, got[k].n_null_changes) == (n, nulls)
+        assert got[k].mean_abs_change == (pytest.approx(sum(diffs) / len(diffs)) if diffs else None)
