@@ -41,9 +41,24 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
 def with_previous(df: DataFrame, value: str, order: Sequence[str], out: str) -> DataFrame:
     """Add `out`: `value` of the previous row in one global `order` (null for
     the first row). An equi-join on row number replaces an unpartitioned window."""
-    numbered = global_row_number(df, order)
-    prev = numbered.select((F.col("_rn") + 1).alias("_rn"), F.col(value).alias(out))
-    return numbered.join(prev, "_rn", "left").drop("_rn")
+    return previous_within(df, [], order, {value: out})
+
+
+def previous_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """For each row, columns of the previous row of the same `keys` group in
+    `order` (`values` maps a column to its output name); nulls for a group's
+    first row. Equivalent to `lag` over a window partitioned by `keys`, but the
+    rows are numbered in one global order split by range, so a group holding
+    a large share of all rows is spread over many tasks instead of one."""
+    keys = list(keys)
+    numbered = global_row_number(df, [*keys, *order])
+    prev = numbered.select((F.col("_rn") + 1).alias("_prev_rn"), *[F.col(k).alias(f"_prev_key_{k}") for k in keys],
+                           *[F.col(c).alias(o) for c, o in values.items()])
+    cond = F.col("_rn") == F.col("_prev_rn")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_prev_key_{k}"))
+    joined = numbered.join(prev, cond, "left")
+    return joined.drop("_rn", "_prev_rn", *[f"_prev_key_{k}" for k in keys])
 
 
 def exact_quantiles(values: DataFrame, group: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:

@@ -8,9 +8,10 @@ map-side, and arrival order (`landed_at`) plays no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.ordering import previous_within
 from strata.session import run_dir
 from strata.sources.bundles import SUCCEEDED, decimal_value, month_of, observations, parse_bundles
 from strata.sources.jsonstat import (
@@ -72,11 +73,15 @@ def latest_cube_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cube_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell value that changed from one fetch of the same area and table
     to the next (fetched_at, then doc_id order). Null against a number is a
-    change; two nulls are equal; the first fetch of a cell gives no row."""
-    cells = cube_cells(Tables(spark, data_dir).cube_docs).withColumn("cell", cell_name(F.col("coords")))
-    cells = cells.select("country_code", "table_code", "cell", "doc_id", "fetched_at", "value")
-    w = Window.partitionBy("country_code", "table_code", "cell").orderBy("fetched_at", "doc_id")
-    prev = cells.select("*", F.lag("doc_id").over(w).alias("prev_doc_id"), F.lag("value").over(w).alias("prev_value"))
+    change; two nulls are equal; the first fetch of a cell gives no row.
+
+    The previous fetch of each cell comes from a distributed global order,
+    so a cell fetched very often is still split across tasks."""
+    cells = decode_cells(parse_cubes(unique_docs(Tables(spark, data_dir).cube_docs)), labels=False)
+    cells = cells.select("country_code", "table_code", cell_name(F.col("coords")).alias("cell"), "doc_id",
+                         "fetched_at", "value")
+    prev = previous_within(cells, ["country_code", "table_code", "cell"], ["fetched_at", "doc_id"],
+                           {"doc_id": "prev_doc_id", "value": "prev_value"})
     changed = prev.where(F.col("prev_doc_id").isNotNull() & ~F.col("value").eqNullSafe(F.col("prev_value")))
     return changed.select("country_code", "table_code", "cell", "doc_id", "fetched_at", "prev_doc_id",
                           "prev_value", "value")

@@ -34,3 +34,21 @@ def test_exact_quantiles_match_numpy(spark):
         for q in qs:
             assert got[(g, q)] == pytest.approx(float(np.quantile(vals, q)))
     assert not any(g == "nulls" for g, _ in got)
+
+
+def test_previous_within_hot_group(spark):
+    from strata.operators.ordering import previous_within
+
+    rows = [("hot", i, float(i % 7)) for i in range(900)] + [("a", i, float(i)) for i in range(3)] + [(None, 1, 5.0), (None, 2, 6.0)]
+    df = spark.createDataFrame(rows, "k STRING, t INT, v DOUBLE")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        out = {(r.k, r.t): r.prev_v for r in previous_within(df, ["k"], ["t"], {"v": "prev_v"}).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {}
+    for k in ("hot", "a", None):
+        g = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, _) in enumerate(g):
+            want[(k, t)] = g[i - 1][1] if i else None
+    assert out == want
