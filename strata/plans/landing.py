@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ordering import previous_within
 from strata.session import run_dir
+from strata.sources.versions import new_version, publish
 from strata.sources.bundles import SUCCEEDED, decimal_value, month_of, observations, parse_bundles
 from strata.sources.jsonstat import (
     cell_name,
@@ -190,15 +191,17 @@ def catalogued_months(series_docs: DataFrame, catalog: DataFrame, measure: str |
 
 def series_route(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each catalogued series' monthly values into its measure's own
-    folder (`<out_dir>/measure=<m>`), replacing only the measures written, and
-    return what was written as read back from the folders."""
+    folder (`measure=<m>`) of a new published version under `out_dir`, which
+    replaces the previous run's folders as current, and return what was
+    written as read back from the folders."""
     t = Tables(spark, data_dir)
-    out_dir = out_dir or run_dir(spark, "series_route")
+    base = out_dir or run_dir(spark, "series_route")
+    path = new_version(base, "series_route")
     rows = catalogued_months(t.series_docs, t.series_catalog).select(
         "measure", "series_id", "country_code", "year", "month", "value", "unit")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("measure").parquet(out_dir))
-    back = spark.read.parquet(out_dir)
+    rows.write.partitionBy("measure").parquet(path)
+    publish(spark, base, "series_route", path)
+    back = spark.read.parquet(path)
     return back.select("measure", "series_id", "country_code", "year", "month", "value", "unit")
 
 
@@ -244,13 +247,14 @@ def usable_docs(docs: DataFrame, bad: DataFrame, source_table: str) -> DataFrame
 
 def landing_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine unusable landed documents: write them, with the first failing
-    reason, to a quarantine table and return its rows. Good documents flow on
-    through `usable_docs`."""
+    reason, to a new published version of the quarantine table under
+    `out_dir` and return its rows. Good documents flow on through `usable_docs`."""
     t = Tables(spark, data_dir)
-    out_dir = out_dir or run_dir(spark, "quarantine")
-    q = quarantine(t.cube_docs, t.series_docs)
-    q.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    base = out_dir or run_dir(spark, "quarantine")
+    path = new_version(base, "quarantine")
+    quarantine(t.cube_docs, t.series_docs).write.parquet(path)
+    publish(spark, base, "quarantine", path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- coverage

@@ -27,6 +27,7 @@ from strata.plans.landing import (
 )
 from strata.session import run_dir
 from strata.sources.csv import read_csv, write_csv
+from strata.sources.versions import new_version, publish
 from strata.sources.jsonstat import codes_map, decode_cells, dimension_categories, parse_cubes
 from strata.sources.tables import Tables
 
@@ -63,14 +64,15 @@ class Landing:
         self.series_docs = series_docs if series_docs is not None else self.t.series_docs
         self.staged = staged or {}
 
-    def stage(self, folder: str) -> "Landing":
+    def stage(self, base: str) -> "Landing":
+        folder = new_version(base, "_staged")
         parsed = parse_cubes(self.cube_docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current_of(decode_cells(parsed, labels=False)).write.mode("overwrite").parquet(f"{folder}/cells")
-            dimensions_of(dimension_categories(parsed), counts=False).write.mode("overwrite").parquet(f"{folder}/dims")
+            current_of(decode_cells(parsed, labels=False)).write.parquet(f"{folder}/cells")
+            dimensions_of(dimension_categories(parsed), counts=False).write.parquet(f"{folder}/dims")
         finally:
             parsed.unpersist()
-        current_months(self.series_docs).write.mode("overwrite").parquet(f"{folder}/months")
+        current_months(self.series_docs).write.parquet(f"{folder}/months")
         read = self.spark.read.parquet
         return Landing(self.spark, self.data_dir, self.cube_docs, self.series_docs,
                        {"cells": read(f"{folder}/cells"), "dims": read(f"{folder}/dims"),
@@ -318,10 +320,12 @@ def panel_export_csv(spark: SparkSession, data_dir: str, start_year: int = 2010,
                      out_dir: str | None = None) -> DataFrame:
     """Export the employment panel of a year range as headed CSV and return it
     as read back from the files under the panel's declared schema."""
-    out_dir = out_dir or run_dir(spark, "employment_csv")
+    base = out_dir or run_dir(spark, "employment_csv")
+    path = new_version(base, "employment_csv")
     rows = employment_rows(Landing(spark, data_dir)).where(F.col("year").between(start_year, end_year))
-    write_csv(rows, out_dir)
-    return read_csv(spark, out_dir, PANEL_SCHEMAS["employment"])
+    write_csv(rows, path)
+    publish(spark, base, "employment_csv", path)
+    return read_csv(spark, path, PANEL_SCHEMAS["employment"])
 
 
 # ---------------------------------------------------------------- refresh
@@ -334,26 +338,29 @@ def unusable_dropped(spark: SparkSession, data_dir: str, out_dir: str) -> Landin
     """Quarantine unusable landed documents (written beside the panels) and
     return the landing view of the documents that passed."""
     t = Tables(spark, data_dir)
-    q_path = f"{out_dir}/quarantine"
-    quarantine(t.cube_docs, t.series_docs).write.mode("overwrite").parquet(q_path)
+    q_path = new_version(out_dir, "quarantine")
+    quarantine(t.cube_docs, t.series_docs).write.parquet(q_path)
+    publish(spark, out_dir, "quarantine", q_path)
     bad = spark.read.parquet(q_path)
     return Landing(spark, data_dir, usable_docs(t.cube_docs, bad, "cube_docs"),
                    usable_docs(t.series_docs, bad, "series_docs"))
 
 
 def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[str, bool, int]]:
-    """Build and write the three panels under `out_dir/<panel>`, replacing
-    earlier versions. A panel with no rows is not written; a failure in one
-    panel does not stop the others. Returns (panel, written, n_rows)."""
-    land = unusable_dropped(spark, data_dir, out_dir).stage(f"{out_dir}/_staged")
+    """Build and write the three panels as new published versions under
+    `out_dir/<panel>/`, each replacing the previous one as current. A panel
+    with no rows is not written; a failure in one panel does not stop the
+    others. Returns (panel, written, n_rows)."""
+    land = unusable_dropped(spark, data_dir, out_dir).stage(out_dir)
     report = []
     for name, df in build_panels(land).items():
-        path = f"{out_dir}/{name}"
         try:
             if df.isEmpty():
                 report.append((name, False, 0))
                 continue
-            df.write.mode("overwrite").parquet(path)
+            path = new_version(out_dir, name)
+            df.write.parquet(path)
+            publish(spark, out_dir, name, path)
             report.append((name, True, spark.read.parquet(path).count()))
         except Exception:
             report.append((name, False, 0))

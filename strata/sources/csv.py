@@ -15,9 +15,9 @@ OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing what was there; nulls are empty
-    fields and empty strings are written as "" so the two stay apart."""
-    df.write.mode("overwrite").options(**OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    """Write a headed CSV folder at a new path; nulls are empty fields and
+    empty strings are written as "" so the two stay apart."""
+    df.write.options(**OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

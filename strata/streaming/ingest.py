@@ -12,9 +12,9 @@ Two streaming queries read the same landing folder:
 
 Each micro-batch emits only the keys whose latest value changed (update
 mode); `foreachBatch` upserts them into the current table, written as a new
-complete version per batch (`v=<batch id>`) beside a one-row pointer to the
-newest version. A replayed batch rewrites the same version from the same
-previous version, so restarts neither lose nor double count. Progress and
+complete version per batch and published in an append-only log. A replayed
+batch publishes again from the same earlier version, so restarts neither
+lose nor double count. Progress and
 state live under the query checkpoints in the given state folder, which must
 be on shared storage.
 """
@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from strata.plans.landing import bundle_reasons, cube_reasons
 from strata.session import run_dir
+from strata.sources import versions
 from strata.sources.bundles import month_of, observations, parse_bundles
 from strata.sources.jsonstat import cell_name, decode_cells, parse_cubes
 
@@ -89,32 +90,25 @@ def latest_cells(docs: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table kept as complete versions `<path>/v=<n>` plus a pointer to the newest."""
+    """A table kept as complete versions, one per micro-batch, published in an
+    append-only log (`strata.sources.versions`); nothing is overwritten."""
+
+    NAME = "current"
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], columns: list[str]):
         self.spark, self.path, self.keys, self.columns = spark, path.rstrip("/"), keys, columns
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
-
-    def current_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self._pointer()).first()
-        except Exception:
-            return None
-        return None if row is None else int(row["version"])
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def upsert(self, changed: DataFrame, version: int, previous: int | None) -> None:
-        """Write version `version` = `previous` with `changed` rows replacing
-        rows of the same key (null-safe), then move the pointer."""
+    def read(self, before_batch: int | None = None) -> DataFrame | None:
+        """The newest published version (or the newest from an earlier batch)."""
+        path = versions.current(self.spark, self.path, self.NAME, before_batch)
+        return None if path is None else self.spark.read.parquet(path)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Publish a new version: the newest version of an earlier batch with
+        `changed` rows replacing rows of the same key (null-safe). A replayed
+        batch publishes again from the same earlier version, with equal rows."""
         changed = changed.select(*self.columns)
-        prev = self.read(previous) if previous is not None else None
+        prev = self.read(before_batch=batch_id)
         if prev is None:
             merged = changed
         else:
@@ -123,8 +117,9 @@ class VersionedTable:
                 c = prev[k].eqNullSafe(changed[k])
                 cond = c if cond is None else cond & c
             merged = prev.join(changed.select(*self.keys), cond, "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version,)], "version BIGINT").write.mode("overwrite").parquet(self._pointer())
+        path = versions.new_version(self.path, f"{self.NAME}/batch={batch_id}")
+        merged.write.parquet(path)
+        versions.publish(self.spark, self.path, self.NAME, path, seq=batch_id)
 
 
 def _run(spark: SparkSession, docs: DataFrame, reasons: Callable[[DataFrame], DataFrame],
@@ -135,8 +130,7 @@ def _run(spark: SparkSession, docs: DataFrame, reasons: Callable[[DataFrame], Da
           .option("path", f"{state_dir}/quarantine"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Every batch writes its version, so the previous one is batch_id - 1.
-        table.upsert(batch, batch_id, batch_id - 1 if batch_id > 0 else None)
+        table.upsert(batch, batch_id)
 
     q2 = (current.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{state_dir}/checkpoints/current"))

@@ -8,8 +8,11 @@ from datetime import datetime
 
 import pytest
 
+from pathlib import Path
+
 from minidata import countries, dec, write_dataset
 from strata.plans import panels, warehouse
+from strata.sources import versions
 
 F1, F2 = datetime(2025, 1, 10), datetime(2025, 3, 10)
 
@@ -185,10 +188,23 @@ def test_star_load_rerun_reports_no_change(spark, mini, tmp_path):
     assert len(first) == 12 and first[("wage", "inserted")] > 0 and first[("wage", "updated")] == 0
     data2 = tmp_path / "data2"
     shutil.copytree(mini, data2)
+    loaded = Path(versions.current(spark, str(out), "warehouse").removeprefix("file:"))
     for table in ("unemployment_facts", "wage_facts", "employment_facts"):
         (data2 / f"{table}.parquet").unlink()
-        shutil.copytree(out / f"{table}.parquet", data2 / f"{table}.parquet")
+        shutil.copytree(loaded / f"{table}.parquet", data2 / f"{table}.parquet")
     second = {(r.fact, r.action): r.n_rows for r in warehouse.star_load(spark, str(data2), str(tmp_path / "l2")).collect()}
     for fact in ("unemployment", "wage", "employment"):
         assert second[(fact, "inserted")] == 0 and second[(fact, "updated")] == 0
         assert second[(fact, "unchanged")] == first[(fact, "inserted")]
+
+
+def test_reruns_publish_new_versions_without_deleting(spark, mini, tmp_path):
+    out = str(tmp_path / "refresh")
+    first = {r.panel: r for r in panels.panel_refresh(spark, mini, out).collect()}
+    v1 = versions.current(spark, out, "wage")
+    second = {r.panel: r for r in panels.panel_refresh(spark, mini, out).collect()}
+    v2 = versions.current(spark, out, "wage")
+    assert v1 != v2 and Path(v1.removeprefix("file:")).exists()
+    assert {k: (r.written, r.n_rows) for k, r in first.items()} == {k: (r.written, r.n_rows) for k, r in second.items()}
+    a, b = spark.read.parquet(v1), spark.read.parquet(v2)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
