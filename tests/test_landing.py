@@ -10,10 +10,13 @@ import math
 import re
 from datetime import datetime
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import landing
+from strata.sources import versions
 
 
 @pytest.fixture(scope="module")
@@ -247,9 +250,11 @@ def test_series_route_writes_one_folder_per_measure(spark, odd, tmp_path):
     out = tmp_path / "routed"
     rows = landing.series_route(spark, odd, str(out)).collect()
     measures = {r.measure for r in rows}
-    assert measures and {p.name for p in out.iterdir() if p.name.startswith("measure=")} == {f"measure={m}" for m in measures}
+    first = Path(versions.current(spark, str(out), "series_route").removeprefix("file:"))
+    assert measures and {p.name for p in first.iterdir() if p.name.startswith("measure=")} == {f"measure={m}" for m in measures}
     again = landing.series_route(spark, odd, str(out)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    assert versions.current(spark, str(out), "series_route").removeprefix("file:") != str(first) and first.exists()
     catalog = {r["series_id"]: r for r in _rows(f"{odd}/series_catalog.parquet")}
     assert all(r.series_id in catalog and catalog[r.series_id]["measure"] == r.measure for r in rows)
 
