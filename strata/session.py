@@ -25,6 +25,29 @@ LOCAL_DEFAULTS = {
 }
 
 
+def cluster_conf(total_cores: int, executor_memory_gb: int = 32) -> dict[str, str]:
+    """Settings for large inputs on a cluster with `total_cores` task slots.
+
+    Shuffle partitions start at several per core and adaptive execution
+    coalesces them to ~256 MB each, so no reducer holds more than its memory
+    allows; skewed joins are split at run time; input splits are 256 MB;
+    streaming state lives in RocksDB, off the JVM heap. The broadcast
+    threshold is Spark's own size check for lookups that grow with the data.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 4)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024 if executor_memory_gb >= 16 else 16 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def local_session(cores: int | str = "*", app: str = "strata", **conf: str) -> SparkSession:
     """A local session with settings sized for a laptop or a test run."""
     b = SparkSession.builder.master(f"local[{cores}]").appName(app)
