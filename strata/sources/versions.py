@@ -34,6 +34,13 @@ def publish(spark: SparkSession, base: str, name: str, path: str, seq: int = 0)
         f"{base.rstrip('/')}/{LOG}")
 
 
+def publish_many(spark: SparkSession, base: str, entries: list[tuple[str, str]], seq: int = 0) -> None:
+    """Publish several (name, path) versions in one append."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(name, path, seq, now) for name, path in entries]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{base.rstrip('/')}/{LOG}")
+
+
 def current(spark: SparkSession, base: str, name: str, before_seq: int | None = None) -> str | None:
     """Path of the current version of `name` (with `before_seq`, the newest
     one published with a smaller sequence number), or None."""

@@ -11,10 +11,10 @@ Two streaming queries read the same landing folder:
   document changes nothing.
 
 Each micro-batch emits only the keys whose latest value changed (update
-mode); `foreachBatch` upserts them into the current table, written as a new
-complete version per batch and published in an append-only log. A replayed
-batch publishes again from the same earlier version, so restarts neither
-lose nor double count. Progress and
+mode); `foreachBatch` upserts them into the current table, whose key-hash
+buckets are rewritten only when touched and published in an append-only log.
+A replayed batch publishes again from the same earlier versions, so restarts
+neither lose nor double count. Progress and
 state live under the query checkpoints in the given state folder, which must
 be on shared storage.
 """
@@ -90,36 +90,62 @@ def latest_cells(docs: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table kept as complete versions, one per micro-batch, published in an
-    append-only log (`strata.sources.versions`); nothing is overwritten."""
+    """A keyed table kept as versions of hash buckets of its keys, published in
+    an append-only log (`strata.sources.versions`); nothing is overwritten.
 
-    NAME = "current"
+    An upsert rewrites only the buckets its changed keys fall into, so a
+    micro-batch costs in proportion to the buckets it touches, not to the
+    whole table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], columns: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], columns: list[str], buckets: int = 64):
         self.spark, self.path, self.keys, self.columns = spark, path.rstrip("/"), keys, columns
-
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """The newest published version (or the newest from an earlier batch)."""
-        path = versions.current(self.spark, self.path, self.NAME, before_batch)
-        return None if path is None else self.spark.read.parquet(path)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, before_batch: int | None = None, only: list[int] | None = None) -> list[str]:
+        """Current version path of each bucket (one small row per bucket)."""
+        try:
+            log = self.spark.read.parquet(f"{self.path}/{versions.LOG}")
+        except Exception:
+            return []
+        log = log.where(F.col("name").startswith("bucket="))
+        if before_batch is not None:
+            log = log.where(F.col("seq") < before_batch)
+        if only is not None:
+            log = log.where(F.col("name").isin([f"bucket={b}" for b in only]))
+        latest = log.groupBy("name").agg(F.max_by("path", F.struct("seq", "published_at")).alias("path"))
+        return [r["path"] for r in latest.collect()]
+
+    def read(self, before_batch: int | None = None, only: list[int] | None = None) -> DataFrame | None:
+        """The current table (or the buckets `only`), as of before `before_batch`."""
+        paths = self._paths(before_batch, only)
+        return self.spark.read.parquet(*paths).select(*self.columns) if paths else None
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Publish a new version: the newest version of an earlier batch with
-        `changed` rows replacing rows of the same key (null-safe). A replayed
-        batch publishes again from the same earlier version, with equal rows."""
-        changed = changed.select(*self.columns)
-        prev = self.read(before_batch=batch_id)
+        """Publish new versions of the buckets `changed` touches: their rows of
+        the newest earlier batch, with `changed` rows replacing rows of the
+        same key (null-safe). A replayed batch starts from the same versions."""
+        changed = changed.select(*self.columns).withColumn("_bucket", self._bucket())
+        touched = [r["_bucket"] for r in changed.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        prev = self.read(before_batch=batch_id, only=touched)
         if prev is None:
             merged = changed
         else:
+            prev = prev.withColumn("_bucket", self._bucket())
             cond = None
             for k in self.keys:
                 c = prev[k].eqNullSafe(changed[k])
                 cond = c if cond is None else cond & c
             merged = prev.join(changed.select(*self.keys), cond, "left_anti").unionByName(changed)
-        path = versions.new_version(self.path, f"{self.NAME}/batch={batch_id}")
-        merged.write.parquet(path)
-        versions.publish(self.spark, self.path, self.NAME, path, seq=batch_id)
+        path = versions.new_version(self.path, f"batch={batch_id}")
+        merged.write.partitionBy("_bucket").parquet(path)
+        versions.publish_many(self.spark, self.path, [(f"bucket={b}", f"{path}/_bucket={b}") for b in touched],
+                              seq=batch_id)
 
 
 def _run(spark: SparkSession, docs: DataFrame, reasons: Callable[[DataFrame], DataFrame],
