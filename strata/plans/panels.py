@@ -253,7 +253,7 @@ def employment_rows(land: Landing) -> DataFrame:
     cube = H.map_labels(share_total_rows(land), "industry_label", t.industry_labels)
     cube = cube.select(
         "country_code", "year", "industry_code", "industry",
-        (F.col("employment_thousands") * F.lit(1000.0)).cast("long").cast(D).alias("employment_count"),
+        (F.col("employment_thousands") * F.lit(1000.0)).try_cast("long").cast(D).alias("employment_count"),
         "employment_pct")
     focal_code = t.industries.where(F.col("common_name") == FOCAL).select(F.max("code_b")).scalar()
     series = share_external_rows(land).select(
@@ -275,7 +275,7 @@ def count_from_share(spark: SparkSession, data_dir: str) -> DataFrame:
     f = current_facts(t.employment_facts, "employment").where(F.col("employment_pct").isNotNull())
     f = f.select("country_code", "industry_id", "year", F.col("employment_pct").cast(D).alias("employment_pct"))
     j = H.workforce_total(f, t.workforce)
-    est = (F.col("total_thousands") * F.col("employment_pct") / F.lit(100.0) * F.lit(1000.0)).cast("long")
+    est = (F.col("total_thousands") * F.col("employment_pct") / F.lit(100.0) * F.lit(1000.0)).try_cast("long")
     return j.select("country_code", "industry_id", "year", "employment_pct", "total_thousands",
                     est.alias("employment_count_est"))
 

@@ -78,7 +78,9 @@ def parse_cubes(docs: DataFrame) -> DataFrame:
                                    F.col("_cube.value"))
     values = F.when(_starts_with(raw_value, "["), F.from_json(raw_value, ArrayType(StringType())))
     value_map = F.when(_starts_with(raw_value, "{"), F.from_json(raw_value, MapType(StringType(), StringType())))
-    n_cells = F.aggregate(sizes, F.lit(1).cast("long"), lambda acc, x: acc * x)
+    # try_multiply: an overflowing size product marks the document unusable
+    # instead of failing the job
+    n_cells = F.aggregate(sizes, F.lit(1).cast("long"), lambda acc, x: F.try_multiply(acc, x))
     def describe(d, i):
         labels = F.try_element_at(dims, d)["category"]["label"]
         codes = _codes_in_order(F.try_element_at(dims, d))
@@ -99,6 +101,7 @@ def parse_cubes(docs: DataFrame) -> DataFrame:
         | (F.size(ids) != F.size(sizes))
         | F.exists(ids, lambda d: ~F.map_contains_key(dims, d))
         | F.exists(sizes, lambda s: s.isNull() | (s < 0))
+        | n_cells.isNull()
     )
     reason = (
         F.when(not_dataset, F.lit("not_dataset"))
