@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_decimal
 from strata.operators.facts import annual_rate_star, industry_star, star
-from strata.operators.ordering import with_previous
+from strata.operators.ordering import exact_quantiles, with_previous
 from strata.operators.series import (
     first_value,
     growth_pct,
@@ -273,3 +273,18 @@ def youth_gap(spark: SparkSession, data_dir: str, youth: str = "15-24", overall:
     return g.select("country_code", "country_name", "year", F.col("y").cast(D).alias("youth_rate"),
                     F.col("o").cast(D).alias("total_rate"), (F.col("y") - F.col("o")).cast(D).alias("gap"),
                     round_decimal(F.try_divide(F.col("y"), F.col("o")), 2).cast(D).alias("ratio"))
+
+
+def wage_dispersion(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> DataFrame:
+    """Spread of the focal-industry PPP wage across areas per year: number of
+    areas, exact interpolated quartiles, the interquartile range and its ratio
+    to the median, showing whether areas converge or diverge over time."""
+    f = industry_star(Tables(spark, data_dir), "wage", industry).select("year", "wage_annual_usd_ppp")
+    q = exact_quantiles(f, ["year"], "wage_annual_usd_ppp", [0.25, 0.5, 0.75])
+    wide = q.groupBy("year").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+    wide = wide.select("year", F.col("`0.25`").alias("p25"), F.col("`0.5`").alias("median"), F.col("`0.75`").alias("p75"))
+    n = f.where(F.col("wage_annual_usd_ppp").isNotNull()).groupBy("year").agg(F.count(F.lit(1)).alias("n_areas"))
+    out = n.join(wide, "year", "inner")
+    iqr = F.col("p75") - F.col("p25")
+    return out.select("year", "n_areas", "p25", "median", "p75", iqr.alias("iqr"),
+                      F.try_divide(iqr, F.col("median")).alias("iqr_to_median"))
