@@ -25,7 +25,7 @@ from strata.plans.landing import (
     quarantine,
     usable_docs,
 )
-from strata.session import run_dir
+from strata.session import in_parallel, run_dir
 from strata.sources.csv import read_csv, write_csv
 from strata.sources.versions import new_version, publish
 from strata.sources.jsonstat import codes_map, decode_cells, dimension_categories, parse_cubes
@@ -68,11 +68,13 @@ class Landing:
         folder = new_version(base, "_staged")
         parsed = parse_cubes(self.cube_docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current_of(decode_cells(parsed, labels=False)).write.parquet(f"{folder}/cells")
-            dimensions_of(dimension_categories(parsed), counts=False).write.parquet(f"{folder}/dims")
+            in_parallel({
+                "cells": lambda: current_of(decode_cells(parsed, labels=False)).write.parquet(f"{folder}/cells"),
+                "dims": lambda: dimensions_of(dimension_categories(parsed), counts=False).write.parquet(f"{folder}/dims"),
+                "months": lambda: current_months(self.series_docs).write.parquet(f"{folder}/months"),
+            })
         finally:
             parsed.unpersist()
-        current_months(self.series_docs).write.parquet(f"{folder}/months")
         read = self.spark.read.parquet
         return Landing(self.spark, self.data_dir, self.cube_docs, self.series_docs,
                        {"cells": read(f"{folder}/cells"), "dims": read(f"{folder}/dims"),
@@ -352,19 +354,21 @@ def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tup
     with no rows is not written; a failure in one panel does not stop the
     others. Returns (panel, written, n_rows)."""
     land = unusable_dropped(spark, data_dir, out_dir).stage(out_dir)
-    report = []
-    for name, df in build_panels(land).items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, bool, int]:
         try:
             if df.isEmpty():
-                report.append((name, False, 0))
-                continue
+                return (name, False, 0)
             path = new_version(out_dir, name)
             df.write.parquet(path)
             publish(spark, out_dir, name, path)
-            report.append((name, True, spark.read.parquet(path).count()))
+            return (name, True, spark.read.parquet(path).count())
         except Exception:
-            report.append((name, False, 0))
-    return report
+            return (name, False, 0)
+
+    built = build_panels(land)
+    done = in_parallel({name: (lambda n=name, d=df: write(n, d)) for name, df in built.items()})
+    return [done[name] for name in built]
 
 
 def panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +84,23 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from separate threads so the scheduler
+    can overlap their jobs; returns each task's result, re-raising the first
+    failure after all tasks have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        results, error = {}, None
+        for name, fut in futures.items():
+            try:
+                results[name] = fut.result()
+            except Exception as e:
+                error = error or e
+    if error is not None:
+        raise error
+    return results
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named output folder for one run of `job`."""
     base = shared_dir(spark)
