@@ -27,7 +27,7 @@ from strata.plans.landing import (
 )
 from strata.session import in_parallel, run_dir
 from strata.sources.csv import read_csv, write_csv
-from strata.sources.versions import new_version, publish
+from strata.sources.versions import new_version, publish, publish_many
 from strata.sources.jsonstat import codes_map, decode_cells, dimension_categories, parse_cubes
 from strata.sources.tables import Tables
 
@@ -355,20 +355,23 @@ def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tup
     others. Returns (panel, written, n_rows)."""
     land = unusable_dropped(spark, data_dir, out_dir).stage(out_dir)
 
-    def write(name: str, df: DataFrame) -> tuple[str, bool, int]:
+    def write(name: str, df: DataFrame) -> tuple[str | None, int]:
         try:
             if df.isEmpty():
-                return (name, False, 0)
+                return (None, 0)
             path = new_version(out_dir, name)
             df.write.parquet(path)
-            publish(spark, out_dir, name, path)
-            return (name, True, spark.read.parquet(path).count())
+            return (path, spark.read.parquet(path).count())
         except Exception:
-            return (name, False, 0)
+            return (None, 0)
 
     built = build_panels(land)
     done = in_parallel({name: (lambda n=name, d=df: write(n, d)) for name, df in built.items()})
-    return [done[name] for name in built]
+    # One append publishes every written panel: appends to the log never run concurrently.
+    written = [(name, path) for name, (path, _) in done.items() if path is not None]
+    if written:
+        publish_many(spark, out_dir, written)
+    return [(name, done[name][0] is not None, done[name][1]) for name in built]
 
 
 def panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,9 @@ folder, then appends one marker row (name, path, order, time) to the
 `_published` log there. The newest marker of a name is its current version,
 so a replacement takes effect all at once, and only after the data is fully
 written; a failed run leaves the previous version current. Old versions stay
-until an operator's retention policy removes them.
+until an operator's retention policy removes them. A log has one writer at
+a time: jobs that write several outputs concurrently publish them together
+afterwards with `publish_many`.
 """
 
 from __future__ import annotations
