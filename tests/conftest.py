@@ -63,10 +63,11 @@ def assert_same_rows(spark_df, cols_rows, keys=None, tol=1e-6):
     idx = [scols.index(k) for k in (keys or scols)]
 
     def sk(r):
-        return tuple((r[i] is None, r[i] if r[i] is not None else 0) if not isinstance(r[i], str) else (False, r[i]) for i in idx)
+        # the key columns first, then the whole row, so ties in the key cannot reorder rows
+        return repr(tuple(r[i] for i in idx)) + "|" + repr(r)
 
-    srows.sort(key=lambda r: repr(sk(r)))
-    orows.sort(key=lambda r: repr(sk(r)))
+    srows.sort(key=sk)
+    orows.sort(key=sk)
     bad = []
     for a, b in zip(srows, orows):
         if not all(_close(x, y, tol) for x, y in zip(a, b)):
