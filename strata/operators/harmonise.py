@@ -10,7 +10,7 @@ fixed-size label crosswalk is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
@@ -31,27 +31,30 @@ def year_of(codes: Column) -> Column:
     return code_of(codes, "Tid").try_cast("int")
 
 
-def measure_codes(dims: DataFrame, table_code: str, patterns: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Per area, the first ContentsCode category (by position) whose code or
-    label, lower-cased, contains one of each named pattern list.
+def industries_with_measures(dims: DataFrame, patterns: dict[str, tuple[str, ...]],
+                             dimension: str = "NACE") -> DataFrame:
+    """(area, industry code, industry label) of one table's cube dimensions,
+    each row carrying the area's measure codes: per name in `patterns`, the
+    first ContentsCode category (by position) whose code or label,
+    lower-cased, contains one of the listed words.
 
-    Returns one row per area with one column per name in `patterns`.
+    The measure codes are window aggregates over the area, so the dimension
+    table is read by one consumer only (two filtered consumers would each
+    recompute it, since their filters are pushed below its aggregation).
     """
-    c = dims.where((F.col("table_code") == table_code) & (F.col("dimension") == "ContentsCode"))
+    area = Window.partitionBy("country_code")
+    contents = F.col("dimension") == "ContentsCode"
     text_code, text_label = F.lower(F.col("code")), F.lower(F.col("label"))
-    aggs = []
+    cols = []
     for name, words in patterns.items():
         hit = F.lit(False)
         for w in words:
             hit = hit | text_code.contains(w) | F.coalesce(text_label.contains(w), F.lit(False))
-        aggs.append(F.min_by(F.when(hit, F.col("code")), F.when(hit, F.struct("position", "code"))).alias(name))
-    return c.groupBy("country_code").agg(*aggs)
-
-
-def category_labels(dims: DataFrame, table_code: str, dimension: str = "NACE") -> DataFrame:
-    """(area, code, label) of one dimension of one table, from the cube dimensions."""
-    return dims.where((F.col("table_code") == table_code) & (F.col("dimension") == dimension)).select(
-        "country_code", F.col("code").alias("industry_code"), F.col("label").alias("industry_label"))
+        pick = contents & hit
+        cols.append(F.min_by(F.when(pick, F.col("code")), F.when(pick, F.struct("position", "code"))).over(area).alias(name))
+    with_codes = dims.select("country_code", "dimension", "code", "label", *cols)
+    return with_codes.where(F.col("dimension") == dimension).select(
+        "country_code", F.col("code").alias("industry_code"), F.col("label").alias("industry_label"), *patterns)
 
 
 def map_labels(df: DataFrame, label_col: str, industry_labels: DataFrame, out_col: str = "industry") -> DataFrame:

@@ -141,18 +141,16 @@ def unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- wages
 
 def per_capita_rows(land: Landing) -> DataFrame:
-    dims = land.dims("WAGE")
-    codes = H.measure_codes(dims, "WAGE", {"_bill": ("wages", "lonn"), "_persons": ("employed", "syssels")})
+    meta = H.industries_with_measures(land.dims("WAGE"), {"_bill": ("wages", "lonn"), "_persons": ("employed", "syssels")})
     cells = land.cells("WAGE").where(F.col("year").isNotNull()).select(
         "country_code", "year", "value",
         H.code_of(F.col("codes"), "NACE").alias("industry_code"),
         H.code_of(F.col("codes"), "ContentsCode").alias("_contents"))
-    j = cells.join(codes, "country_code", "inner")
-    g = j.groupBy("country_code", "industry_code", "year").agg(
+    j = cells.join(meta, ["country_code", "industry_code"], "inner")
+    g = j.groupBy("country_code", "industry_code", "industry_label", "year").agg(
         F.max(F.when(F.col("_contents") == F.col("_bill"), F.col("value"))).alias("wage_bill"),
         F.max(F.when(F.col("_contents") == F.col("_persons"), F.col("value"))).alias("persons"))
     g = g.where(F.col("wage_bill").isNotNull() | F.col("persons").isNotNull())
-    g = g.join(H.category_labels(dims, "WAGE"), ["country_code", "industry_code"], "left")
     per_person = F.try_divide(F.col("wage_bill"), F.col("persons")) * F.lit(1000000.0) / F.lit(1000.0)
     return g.select("country_code", "industry_code", "industry_label", "year", "wage_bill", "persons",
                     per_person.alias("wage_annual_local"))
@@ -212,15 +210,12 @@ def wage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- employment
 
 def share_total_rows(land: Landing) -> DataFrame:
-    dims = land.dims("EMPL")
-    codes = H.measure_codes(dims, "EMPL", {"_persons": ("employed", "syssels")})
-    labels = H.category_labels(dims, "EMPL")
+    meta = H.industries_with_measures(land.dims("EMPL"), {"_persons": ("employed", "syssels")})
     cells = land.cells("EMPL").where(F.col("year").isNotNull()).select(
         "country_code", "year", F.col("value").alias("employment_thousands"),
         H.code_of(F.col("codes"), "NACE").alias("industry_code"),
         H.code_of(F.col("codes"), "ContentsCode").alias("_contents"))
-    rows = cells.join(codes, "country_code", "inner").where(F.col("_contents") == F.col("_persons"))
-    rows = rows.join(labels, ["country_code", "industry_code"], "left")
+    rows = cells.join(meta, ["country_code", "industry_code"], "inner").where(F.col("_contents") == F.col("_persons"))
     totals_lbl = H.total_labels(land.t.industry_labels)
     rows = rows.join(F.broadcast(totals_lbl), F.col("industry_label") == F.col("_total_label"), "left")
     is_total = F.col("_total_label").isNotNull()

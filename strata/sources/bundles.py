@@ -54,9 +54,13 @@ def observations(parsed: DataFrame, first_year: int | None = None, last_year: in
     `year` is the year text read as an integer; observations whose year is
     not an integer in [first_year, last_year] are dropped.
     """
-    s = parsed.select(*META, F.posexplode("_bundle.Results.series").alias("series_pos", "_s"))
+    # Outer explodes plus null filters: Spark infers a non-empty filter for a
+    # plain explode and pushes it below the parse, parsing each body again.
+    s = parsed.select(*META, F.posexplode_outer("_bundle.Results.series").alias("series_pos", "_s"))
+    s = s.where(F.col("_s").isNotNull())
     o = s.select(*META, "series_pos", F.col("_s.seriesID").alias("series_id"),
-                 F.posexplode("_s.data").alias("obs_pos", "_o"))
+                 F.posexplode_outer("_s.data").alias("obs_pos", "_o"))
+    o = o.where(F.col("_o").isNotNull())
     year = F.col("_o.year").try_cast("int")
     out = o.select(
         *META, F.col("series_pos").cast("int").alias("series_pos"), F.col("obs_pos").cast("int").alias("obs_pos"),

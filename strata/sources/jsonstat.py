@@ -123,12 +123,15 @@ def decode_cells(parsed: DataFrame, labels: bool = True) -> DataFrame:
     order, the label falling back to the code; with `labels=False` labels are
     left null for jobs that select on codes only.
     """
-    # The usability test sits inside the explode rather than in a filter: a
-    # filter would be pushed below the parse and re-parse the body per field.
+    # The usability test sits inside the explode rather than in a filter, and
+    # the explode is the outer form followed by a null filter: a filter before
+    # the explode (written, or inferred by Spark for a plain explode) would be
+    # pushed below the parse and parse every body again.
     pos = F.col("position")
     positions = F.when(F.col("usable") & (F.col("_n_cells") > 0),
                        F.sequence(F.lit(0).cast("long"), F.col("_n_cells") - 1))
-    cells = parsed.select(*META, "_dims", "_values", "_value_map", F.explode(positions).alias("position"))
+    cells = parsed.select(*META, "_dims", "_values", "_value_map", F.explode_outer(positions).alias("position"))
+    cells = cells.where(pos.isNotNull())
 
     def coord(d):
         k = (F.floor(pos / d["stride"]) % d["size"] + 1).cast("int")
@@ -164,10 +167,11 @@ def codes_map(coords: Column) -> Column:
 def dimension_categories(parsed: DataFrame) -> DataFrame:
     """One row per (usable document, dimension, category) with the dimension's
     place in `id`, the category's position and its label (or code)."""
-    dims = parsed.select(*META, F.posexplode(F.when(F.col("usable"), F.col("_dims"))).alias("dimension_position", "_d"))
+    dims = parsed.select(*META, F.posexplode_outer(F.when(F.col("usable"), F.col("_dims"))).alias("dimension_position", "_d"))
+    dims = dims.where(F.col("_d").isNotNull())
     pairs = F.arrays_zip(F.col("_d.codes").alias("code"), F.col("_d.labels").alias("label"))
     cats = dims.select(*META, F.col("_d.dimension").alias("dimension"), "dimension_position",
-                       F.posexplode(pairs).alias("position", "_c"))
+                       F.posexplode_outer(pairs).alias("position", "_c")).where(F.col("_c").isNotNull())
     return cats.select(*META, "dimension", F.col("dimension_position").cast("int").alias("dimension_position"),
                        F.col("_c.code").alias("code"), F.col("position").cast("int").alias("position"),
                        F.col("_c.label").alias("label"))
