@@ -1,8 +1,9 @@
 """Headed CSV exchange files: writing exports and reading them back by header.
 
 Fields holding the delimiter, quotes or line breaks are quoted and inner
-quotes doubled (RFC 4180), so labels such as 'Fishing, and "other" work' and
-codes such as '00-99' survive a round trip. Reading matches columns by header
+quotes doubled (RFC 4180), so labels such as 'Fishing, and "other" work' or
+'Transport and storage ' (with its trailing blank) and codes such as '00-99'
+survive a round trip. Reading matches columns by header
 name, not position, and applies the declared types.
 """
 
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Blanks around a field are data (source labels carry trailing blanks), so the
+# writer's and reader's default trimming is switched off.
+OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

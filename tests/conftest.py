@@ -39,6 +39,8 @@ def _norm(v):
         return None
     if hasattr(v, "as_tuple") and not isinstance(v, float):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -34,7 +34,7 @@ def cube(dims, values, value_as_object=False):
 
 
 NACE = ("NACE", [("tot_all", "All industries"), ("sec_ic", "Software and telecom"),
-                 ("sec_xx", "Fishing, and \"other\" work")], "object")
+                 ("sec_xx", "Fishing, and \"other\" work"), ("sec_ts", " Transport and storage ")], "object")
 YEARS = ("Tid", [("2014", "2014"), ("2015", "2015")], "array")
 
 
@@ -43,13 +43,14 @@ def wage_doc(bill_2015_ic):
     # row-major over NACE x ContentsCode x Tid
     values = [900000, 1000000, 2500, 2555.3,      # tot_all: bill 2014/15, persons 2014/15
               40000, bill_2015_ic, 80.0, 85.8,     # sec_ic
-              None, 1200, None, 3.0]               # sec_xx
+              None, 1200, None, 3.0,               # sec_xx
+              7000, 7100, 20.0, 21.0]              # sec_ts
     return cube([NACE, contents, YEARS], values)
 
 
 def empl_doc():
     contents = ("ContentsCode", [("Sysselsatte", "Persons in work (1000 persons)")], None)
-    return cube([NACE, contents, YEARS], [2500, 2555.3, 80.0, 85.8, 128.2, None], value_as_object=True)
+    return cube([NACE, contents, YEARS], [2500, 2555.3, 80.0, 85.8, 128.2, None, 20.0, 21.0], value_as_object=True)
 
 
 def unemp_doc():
@@ -152,6 +153,7 @@ def test_csv_round_trip(spark, mini, tmp_path):
     want = panels.employment_panel(spark, mini)
     assert back.schema == spark.createDataFrame([], panels.PANEL_SCHEMAS["employment"]).schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert " Transport and storage " in {r.industry for r in back.collect()}
     again = panels.panel_export_csv(spark, mini, out_dir=out)
     assert again.count() == want.count()
 
@@ -160,7 +162,7 @@ def test_facts_and_unmapped(spark, mini):
     wf = by_key(warehouse.wage_fact(spark, mini).collect(), "country_code", "industry_id", "year")
     assert str(wf[("NO", 1, 2015)].wage_local) == "519417.00" and wf[("NO", 1, 2015)].source == "STAT-NO"
     un = warehouse.unmapped_industries(spark, mini).collect()
-    assert {(r.panel, r.industry_code) for r in un} == {("wage", "sec_xx"), ("employment", "sec_xx")}
+    assert {(r.panel, r.industry_code) for r in un} == {(p, c) for p in ("wage", "employment") for c in ("sec_xx", "sec_ts")}
     ef = by_key(warehouse.employment_fact(spark, mini).collect(), "country_code", "industry_id", "year")
     assert ef[("HV", 1, 2023)].employment_count == 21000
     ids = {r.id for r in warehouse.unemployment_fact(spark, mini).collect()}
