@@ -275,6 +275,27 @@ def youth_gap(spark: SparkSession, data_dir: str, youth: str = "15-24", overall:
                     round_decimal(F.try_divide(F.col("y"), F.col("o")), 2).cast(D).alias("ratio"))
 
 
+def youth_share_trend(spark: SparkSession, data_dir: str, youth: str = "15-24", overall: str = "total") -> DataFrame:
+    """Per area, the least-squares trend of the youth-to-all-ages unemployment
+    ratio over its years: years used, first and last year, slope (ratio per
+    year) and intercept, and whether the youth rate pulls away (slope > 0).
+    Years whose all-ages rate is zero carry no ratio and are left out; an area
+    with fewer than two such years has a null slope.
+
+    Both aggregations combine map-side, so an area holding most rows is
+    reduced per partition before it is shuffled."""
+    g = youth_gap(spark, data_dir, youth, overall).select(
+        "country_code", "country_name", "year", F.col("youth_rate"), F.col("total_rate"))
+    ratio = F.try_divide(F.col("youth_rate"), F.col("total_rate"))
+    g = g.withColumn("r", F.when(F.col("total_rate") != 0, ratio)).where(F.col("r").isNotNull())
+    x = F.col("year").cast(D)
+    fit = g.groupBy("country_code", "country_name").agg(
+        F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.regr_slope("r", x).alias("slope"), F.regr_intercept("r", x).alias("intercept"))
+    return fit.select("country_code", "country_name", "n_years", "first_year", "last_year", "slope", "intercept",
+                      (F.col("slope") > 0).alias("pulling_away"))
+
+
 def wage_dispersion(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> DataFrame:
     """Spread of the focal-industry PPP wage across areas per year: number of
     areas, exact interpolated quartiles, the interquartile range and its ratio

@@ -216,3 +216,27 @@ def test_order_and_partitioning_do_not_matter(spark, sf001):
 
 def test_ts_constant(spark):
     assert T0.year == 2025
+
+
+def test_youth_share_trend_worked(spark, tmp_path):
+    def youth(code, start_id, rates, loaded=T0):
+        return [(start_id + i, code, y, None, dec(r), "15-24", f"AG-{code}", loaded) for i, (y, r) in enumerate(rates.items())]
+
+    later = datetime(2025, 6, 1)
+    ue = (annual_rates("AA", 1, {2018: 4.0, 2019: 4.0, 2020: 4.0, 2021: 0.0})
+          + youth("AA", 10, {2018: 8.0, 2019: 10.0, 2020: 12.0, 2021: 5.0})
+          # a newer load replaces 2020's youth rate; a monthly youth row never counts
+          + [(20, "AA", 2020, None, dec(12.0), "15-24", "AG-AA", later),
+             (21, "AA", 2020, 4, dec(40.0), "15-24", "AG-AA", later)]
+          + annual_rates("BB", 30, {2019: 5.0}) + youth("BB", 40, {2019: 9.0})
+          + annual_rates("CC", 50, {2018: 2.0, 2019: 4.0}) + youth("CC", 60, {2018: 6.0, 2019: 12.0}))
+    d = write_dataset(tmp_path / "youth", countries=countries("AA", "BB", "CC"), unemployment_facts=ue)
+    got = {r.country_code: r for r in analytics.youth_share_trend(spark, d).collect()}
+    assert set(got) == {"AA", "BB", "CC"}
+    a = got["AA"]
+    assert (a.n_years, a.first_year, a.last_year, a.pulling_away) == (3, 2018, 2020, True)
+    assert a.slope == pytest.approx(0.5) and a.intercept == pytest.approx(2.0 - 0.5 * 2018)
+    b = got["BB"]
+    assert (b.n_years, b.slope, b.pulling_away) == (1, None, None)
+    c = got["CC"]
+    assert c.slope == pytest.approx(0.0) and c.pulling_away is False
