@@ -71,8 +71,16 @@ def with_industry(facts: DataFrame, industries: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(dim), "industry_id", "inner")
 
 
-def star(facts: DataFrame, kind: str, countries: DataFrame, industries: DataFrame | None = None) -> DataFrame:
-    """Current facts of one kind joined to their dimensions."""
+def star(facts: DataFrame, kind: str, countries: DataFrame, industries: DataFrame | None = None,
+         measures: Sequence[str] | None = None) -> DataFrame:
+    """Current facts of one kind joined to their dimensions.
+
+    With `measures`, only the natural key, those measures and the load order
+    go through the deduplication, so the scan reads no other column (the
+    picked struct otherwise keeps every column alive).
+    """
+    if measures is not None:
+        facts = facts.select(*NATURAL_KEYS[kind], *measures, "loaded_at", "id")
     out = with_country(current_facts(facts, kind), countries)
     if industries is not None and kind in ("employment", "wage"):
         out = with_industry(out, industries)
@@ -98,7 +106,7 @@ def annual_rate_star(tables, start: int | None = None, end: int | None = None) -
     return star(facts, "unemployment", tables.countries)
 
 
-def industry_star(tables, kind: str, industry: str | None = None) -> DataFrame:
+def industry_star(tables, kind: str, industry: str | None = None, measures: Sequence[str] | None = None) -> DataFrame:
     """Current employment or wage facts with area and industry names.
 
     With `industry`, only that industry's facts are kept; the filter is
@@ -110,4 +118,4 @@ def industry_star(tables, kind: str, industry: str | None = None) -> DataFrame:
     if industry is not None:
         industries = industries.where(F.col("common_name") == F.lit(industry))
         facts = facts.join(F.broadcast(industries.select("industry_id")), "industry_id", "left_semi")
-    return star(facts, kind, tables.countries, industries)
+    return star(facts, kind, tables.countries, industries, measures)

@@ -265,7 +265,7 @@ def youth_gap(spark: SparkSession, data_dir: str, youth: str = "15-24", overall:
     either rate give no row."""
     t = Tables(spark, data_dir)
     f = t.unemployment_facts.where(F.col("month").isNull() & F.col("age_group").isin(youth, overall))
-    f = star(f, "unemployment", t.countries)
+    f = star(f, "unemployment", t.countries, measures=["unemployment_rate"])
     r = F.col("unemployment_rate")
     g = f.groupBy("country_code", "country_name", "year").agg(
         F.max(F.when(F.col("age_group") == youth, r)).alias("y"), F.max(F.when(F.col("age_group") == overall, r)).alias("o"))
@@ -296,6 +296,27 @@ def youth_share_trend(spark: SparkSession, data_dir: str, youth: str = "15-24",
                       (F.col("slope") > 0).alias("pulling_away"))
 
 
+def employment_concentration(spark: SparkSession, data_dir: str, total: str = TOTAL) -> DataFrame:
+    """Concentration of each area's employment across industries per year:
+    industries with a count, total employed, the Herfindahl index (sum of
+    squared industry shares, 1 = a single industry) and its inverse, the
+    effective number of industries. The total row and null counts are left
+    out; an area-year whose counts sum to zero has null index values.
+
+    One map-side-combined aggregation per area and year: shares are never
+    materialised, since the index is sum(c^2) / sum(c)^2."""
+    f = industry_star(Tables(spark, data_dir), "employment", measures=["employment_count"]).where(
+        (F.col("industry") != F.lit(total)) & F.col("employment_count").isNotNull())
+    c = F.col("employment_count").cast(D)
+    g = f.groupBy("country_code", "country_name", "year").agg(
+        F.count(F.lit(1)).alias("n_industries"), F.sum("employment_count").alias("total_employment"),
+        F.sum(c * c).alias("_sq"), F.sum(c).alias("_s"))
+    hhi = F.try_divide(F.col("_sq"), F.col("_s") * F.col("_s"))
+    g = g.withColumn("hhi", F.when(F.col("_s") != 0, hhi))
+    return g.select("country_code", "country_name", "year", "n_industries", "total_employment", "hhi",
+                    F.try_divide(F.lit(1.0), F.col("hhi")).alias("effective_industries"))
+
+
 def wage_dispersion(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> DataFrame:
     """Spread of the focal-industry PPP wage across areas per year: number of
     areas, exact interpolated quartiles, the interquartile range and its ratio

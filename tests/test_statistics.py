@@ -240,3 +240,25 @@ def test_youth_share_trend_worked(spark, tmp_path):
     assert (b.n_years, b.slope, b.pulling_away) == (1, None, None)
     c = got["CC"]
     assert c.slope == pytest.approx(0.0) and c.pulling_away is False
+
+
+def test_employment_concentration_worked(spark, tmp_path):
+    def emp(i, code, ind, year, count, loaded=T0):
+        return (i, code, ind, year, count, None, f"AG-{code}", loaded)
+
+    later = datetime(2025, 6, 1)
+    ef = [emp(1, "AA", 6, 2020, 100), emp(2, "AA", 1, 2020, 60), emp(3, "AA", 2, 2020, 10),
+          # a newer load raises manufacturing to 40; an industry missing from the dimension never counts
+          emp(4, "AA", 2, 2020, 40, later), emp(5, "AA", 99, 2020, 500),
+          emp(6, "BB", 1, 2020, 30), emp(7, "BB", 2, 2020, None),
+          emp(8, "CC", 1, 2020, 0), emp(9, "CC", 2, 2020, 0)]
+    d = write_dataset(tmp_path / "conc", countries=countries("AA", "BB", "CC"), employment_facts=ef)
+    got = {r.country_code: r for r in analytics.employment_concentration(spark, d).collect()}
+    assert set(got) == {"AA", "BB", "CC"}
+    a = got["AA"]
+    assert (a.year, a.n_industries, a.total_employment) == (2020, 2, 100)
+    assert a.hhi == pytest.approx(0.52) and a.effective_industries == pytest.approx(1 / 0.52)
+    b = got["BB"]
+    assert (b.n_industries, b.total_employment, b.hhi, b.effective_industries) == (1, 30, 1.0, 1.0)
+    c = got["CC"]
+    assert (c.n_industries, c.total_employment, c.hhi, c.effective_industries) == (2, 0, None, None)
