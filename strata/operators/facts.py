@@ -103,7 +103,7 @@ def annual_rate_star(tables, start: int | None = None, end: int | None = None) -
         facts = facts.where(F.col("year") >= start)
     if end is not None:
         facts = facts.where(F.col("year") <= end)
-    return star(facts, "unemployment", tables.countries)
+    return star(facts, "unemployment", tables.countries, measures=["unemployment_rate"])
 
 
 def industry_star(tables, kind: str, industry: str | None = None, measures: Sequence[str] | None = None) -> DataFrame:
