@@ -37,7 +37,7 @@ D = "double"
 def share_yoy(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> DataFrame:
     """Focal-industry employment share per area and year, the previous year's
     share (gaps bridged) and the yearly change at 2 decimals."""
-    f = industry_star(Tables(spark, data_dir), "employment", industry)
+    f = industry_star(Tables(spark, data_dir), "employment", industry, measures=["employment_pct"])
     prev = previous_value("employment_pct")
     return f.select(
         "year", "country_code", "country_name",
@@ -50,7 +50,7 @@ def share_yoy(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> Data
 def wage_index(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> DataFrame:
     """Focal-industry PPP wage as an index (1 decimal) of that year's plain
     mean across areas. The per-year mean has one row per year and is broadcast."""
-    f = industry_star(Tables(spark, data_dir), "wage", industry)
+    f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"])
     means = per_period_mean(f, "wage_annual_usd_ppp")
     out = f.join(F.broadcast(means), "year", "left")
     idx = round_decimal(F.try_divide(F.col("wage_annual_usd_ppp"), F.col("_period_mean")) * 100, 1)
@@ -86,7 +86,7 @@ def _latest_year_rows(f: DataFrame) -> DataFrame:
 def latest_composition(spark: SparkSession, data_dir: str, total: str = TOTAL) -> DataFrame:
     """Industry shares in the latest year overall (found with the total row
     included), without the total row, largest share first per area."""
-    f = industry_star(Tables(spark, data_dir), "employment")
+    f = industry_star(Tables(spark, data_dir), "employment", measures=["employment_pct"])
     rows = _latest_year_rows(f).where(F.col("industry") != F.lit(total))
     return rows.select(
         "country_code", "country_name", "industry",
@@ -98,7 +98,7 @@ def wage_premium(spark: SparkSession, data_dir: str, industry: str = FOCAL, tota
     """Focal-industry wage over the all-industries wage per area and year (2 dp).
     Only area-years holding both rows appear."""
     t = Tables(spark, data_dir)
-    f = industry_star(t, "wage")
+    f = industry_star(t, "wage", measures=["wage_annual_usd_ppp"])
     f = f.where(F.col("industry").isin(industry, total))
     is_focal = F.col("industry") == F.lit(industry)
     is_total = F.col("industry") == F.lit(total)
@@ -159,7 +159,7 @@ def median_vs_mean(spark: SparkSession, data_dir: str, industry: str = FOCAL) ->
     """Exact median and mean of each area's focal-industry PPP wage over all
     years, and mean minus median at 0 dp. A per-area series is one row per
     year, so the exact median's buffer is small."""
-    f = industry_star(Tables(spark, data_dir), "wage", industry)
+    f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"])
     w = F.col("wage_annual_usd_ppp").cast(D)
     g = f.groupBy("country_code", "country_name").agg(
         F.percentile(w, 0.5).alias("median"), F.avg(F.col("wage_annual_usd_ppp")).alias("mean"))
@@ -175,7 +175,7 @@ def approx_median_vs_mean(spark: SparkSession, data_dir: str, industry: str = FO
                           accuracy: int = 10000) -> DataFrame:
     """As `median_vs_mean`, but the median is `percentile_approx` (rank error
     at most n / accuracy), for series too long to buffer exactly."""
-    f = industry_star(Tables(spark, data_dir), "wage", industry)
+    f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"])
     w = F.col("wage_annual_usd_ppp").cast(D)
     g = f.groupBy("country_code", "country_name").agg(
         F.percentile_approx(w, 0.5, accuracy).alias("median"), F.avg(F.col("wage_annual_usd_ppp")).alias("mean"))
@@ -321,7 +321,7 @@ def wage_dispersion(spark: SparkSession, data_dir: str, industry: str = FOCAL) -
     """Spread of the focal-industry PPP wage across areas per year: number of
     areas, exact interpolated quartiles, the interquartile range and its ratio
     to the median, showing whether areas converge or diverge over time."""
-    f = industry_star(Tables(spark, data_dir), "wage", industry).select("year", "wage_annual_usd_ppp")
+    f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"]).select("year", "wage_annual_usd_ppp")
     q = exact_quantiles(f, ["year"], "wage_annual_usd_ppp", [0.25, 0.5, 0.75])
     wide = q.groupBy("year").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
     wide = wide.select("year", F.col("`0.25`").alias("p25"), F.col("`0.5`").alias("median"), F.col("`0.75`").alias("p75"))
