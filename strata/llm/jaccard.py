@@ -4,13 +4,14 @@ The n-grams have one global order (that of their 64-bit hashes). It is cut into
 fragments, and a document's set falls into one piece per fragment:
 
 1. Candidates. Two sets that meet the threshold differ in at most k n-grams, so
-   of more than k fragments at least one piece is the same in both. Documents
-   with an equal piece come into one candidate cluster.
-2. Counting. Within a cluster, blocks of documents are compared fragment by
+   of more than k fragments all but k have the same piece in both. Documents
+   that share a piece meet in the group of that piece's smallest holder, unless
+   they share fewer pieces with others than a link needs.
+2. Counting. Within a group, blocks of documents are compared fragment by
    fragment: each fragment gives a partial overlap for every pair, and the
    partial overlaps are summed per pair. The sum decides exactly.
 
-Equal sets are collapsed to one representative first. A large cluster is cut
+Equal sets are collapsed to one representative first. A large group is cut
 into blocks, so no task holds more than two blocks, and only a block's spanning
 links and link counts leave a task, never its pairs.
 """
@@ -81,31 +82,31 @@ def class_limit(c: int) -> int:
     return top
 
 
-def piece_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's pieces, at least one of which any set with a Jaccard
-    similarity of `percent` or more shares.
+def piece_signatures(grams: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[int]]:
+    """Hashes of the set's pieces, and how many of them any set with a Jaccard
+    similarity of `percent` or more shares at least.
 
-    Pairs are looked up in the size class of the larger set, so a set also
-    signs for the next class if a partner there can be close enough. Pieces of
-    fewer than two n-grams say little; they are left out if enough others
-    remain for the guarantee (more than k), which then holds for both sets.
+    Pairs are looked up in the size class of the larger set, so there is a list
+    for the set's own class and one for the next if a partner there can be close
+    enough. Linked sets differ in at most k pieces. Pieces of fewer than two
+    n-grams say little; they are left out if more than k others remain.
     """
-    size, out = len(grams), []
-    own = size_class(size)
-    for c in (own, own + 1):
+    size, hashes, needs = len(grams), [], []
+    own = size_class(size) if size else 0
+    for c in (own, own + 1) if size else ():
         if c > own and 100 * size < percent * (class_limit(own) + 1):
             continue
         k = 2 * class_limit(c) * (100 - percent) // (100 + percent)
-        parts = k + 1 + k // 16
-        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        counts = np.bincount(part.astype(np.int64), minlength=parts)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part.astype(np.int64), _mixed(grams + _MIX))
+        parts = k + 1 + k // 4
+        part = (((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+        counts, sums = np.bincount(part, minlength=parts), np.zeros(parts, np.uint64)
+        np.add.at(sums, part, _mixed(grams + _MIX))
         tag = np.arange(parts, dtype=np.uint64) + np.uint64((c + 1) << 40)
-        signed = _mixed(sums ^ _mixed(tag * _MIX))
-        strong = counts >= 2
-        out.append(signed[strong] if strong.sum() > k else signed)
-    return np.concatenate(out).view(np.int64)
+        signed, strong = _mixed(sums ^ _mixed(tag * _MIX)), counts >= 2
+        kept = signed[strong] if strong.sum() > k else signed
+        hashes.append(kept)
+        needs.append(len(kept) - k)
+    return hashes, needs
 
 
 def _rows(batch: pa.RecordBatch, n: int, step: int = 1000) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -120,6 +121,15 @@ def _longs(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
+def _met_before(centres: pd.Series, centre: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs also meet in the group of a smaller centre."""
+    earlier = [c[c < centre] for c in map(np.asarray, centres)]
+    code, _ = pd.factorize(np.concatenate(earlier))
+    held = np.zeros((len(earlier), code.max(initial=-1) + 1), np.float32)
+    held[np.repeat(np.arange(len(earlier)), [len(c) for c in earlier]), code] = 1
+    return held[left] @ held[right].T > 0
+
+
 def _linked_blocks(percent: int):
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.drop_duplicates("node").reset_index(drop=True)
@@ -143,11 +153,12 @@ def _linked_blocks(percent: int):
             overlap += held[left] @ held[right].T
         union = sizes[left][:, None] + sizes[right][None, :] - overlap
         linked = (100 * overlap >= percent * union) & (left[:, None] != right[None, :])
+        counted = linked & ~_met_before(pdf["centres"], pdf["centre"].iloc[0], left, right)
         weight = pdf["copies"].to_numpy()
         links = np.zeros(len(sets), np.int64)
-        links[left] += linked @ weight[right]
+        links[left] += counted @ weight[right]
         if pdf["i"].iloc[0] != pdf["j"].iloc[0]:
-            links[right] += linked.T @ weight[left]
+            links[right] += counted.T @ weight[left]
         label = np.arange(len(sets))
         while True:  # the smallest position that each document reaches
             new = label.copy()
@@ -156,7 +167,7 @@ def _linked_blocks(percent: int):
             if (new == label).all():
                 break
             label = new
-        keep = links > 0
+        keep = (label != np.arange(len(sets))) | (links > 0)
         return pd.DataFrame({"a": pdf["node"][keep], "b": pdf["node"].to_numpy()[label][keep], "links": links[keep]})
     return compare
 
@@ -181,57 +192,58 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, id_col: s
     def profile(batches):
         for batch in batches:
             for part, sets in _rows(batch, n):
+                signed = [piece_signatures(s, percent) for s in sets]
+                lists = np.cumsum([0, *(len(h) for h, _ in signed)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_id"), part.column("_hash"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_id(s) for s in sets], pa.int64())], ["_id", "_hash", "size", "node"])
-
-    profiled = saved(rows.mapInArrow(profile, "_id long, _hash long, size long, node long"), "ngram-profiles")
+                     pa.array([set_id(s) for s in sets], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(lists), _longs([x for h, _ in signed for x in h])),
+                     pa.array([c for _, c in signed], pa.list_(pa.int64()))],
+                    ["_id", "_hash", "size", "node", "pieces", "needs"])
+
+    profiled = saved(rows.mapInArrow(profile, "_id long, _hash long, size long, node long, "
+                                     "pieces array<array<long>>, needs array<long>"),
+                     "ngram-profiles")
     classes = saved(profiled.where("size > 0").groupBy("node").agg(
         F.min("_id").alias("first_id"), F.count("*").alias("copies"),
         F.min(F.struct("_id", "_hash")).alias("chosen")), "ngram-classes")
     total = profiled.count()
     hot = classes.where((F.col("copies") > 1) & (F.col("copies") * HOT_SHARE >= total)).select("node", "chosen")
 
-    def sign(batches):
-        for batch in batches:
-            for part, sets in _rows(batch, n):
-                full = [i for i, s in enumerate(sets) if len(s)]
-                part = part.take(pa.array(full, pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("_id"), part.column("_hash"),
-                     pa.array([set_id(sets[i]) for i in full], pa.int64()),
-                     _longs([piece_signatures(sets[i], percent) for i in full])], ["_id", "_hash", "node", "pieces"])
-
-    signed = rows.mapInArrow(sign, "_id long, _hash long, node long, pieces array<long>")
     # at most HOT_SHARE sets can be held by so large a share of all rows
-    signed = signed.join(F.broadcast(hot), "node", "left").where(
+    signed = profiled.where("size > 0").join(F.broadcast(hot), "node", "left").where(
         F.col("chosen").isNull() | F.struct("_id", "_hash").eqNullSafe(F.col("chosen")))
-    pieces = signed.select(F.explode("pieces").alias("piece"), "node")
-    first = F.min("node").over(Window.partitionBy("piece"))
-    near = saved(pieces.withColumn("other", first).where("node <> other").select(
-        F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "ngram-candidates")
-
-    clusters = components(near, "ngram-clusters")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
-    members = clusters.join(sizes, "component").join(classes, "node").select(
-        "node", "component", "blocks", "copies", F.col("chosen._id").alias("_id"), F.col("chosen._hash").alias("_hash"),
-        F.pmod(F.hash("node"), F.col("blocks")).cast("int").alias("block"))
-    wanted = members.select("_id", "_hash", "node", "component", "blocks", "block", "copies")
+    lists = signed.select("node", F.inline(F.arrays_zip("pieces", "needs"))).select(
+        "node", "needs", F.size("pieces").alias("list"), F.explode("pieces").alias("piece"))
+    holders = Window.partitionBy("piece")
+    shared = saved(lists.withColumn("n", F.count("*").over(holders)).where("n > 1").drop("n"), "ngram-shared-pieces")
+    # a set with fewer shared pieces than any partner would need has no partner
+    able = shared.groupBy("node", "list", "needs").agg(F.count("*").alias("n")).where("n >= needs").select("node", "list")
+    near = shared.join(able, ["node", "list"]).withColumn("centre", F.min("node").over(holders))
+    near = saved(near.where("node <> centre").select("node", "centre").distinct(), "ngram-candidates")
+    near = near.union(near.select(F.col("centre").alias("node"), "centre").distinct())
+    sizes = near.groupBy("centre").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    # a set has no more centres than pieces
+    groups = near.join(sizes, "centre").groupBy("node").agg(F.collect_list(F.struct("centre", "blocks")).alias("groups"))
+    wanted = groups.join(classes, "node").select(
+        "node", "groups", "copies", F.col("chosen._id").alias("_id"), F.col("chosen._hash").alias("_hash"))
     texts = rows.alias("r").join(wanted.alias("w"), F.col("r._id").eqNullSafe(F.col("w._id")) & (
-        F.col("r._hash") == F.col("w._hash"))).select("node", "component", "blocks", "block", "copies", "_text")
+        F.col("r._hash") == F.col("w._hash"))).select("node", "groups", "copies", "_text")
 
     def gather(batches):
         for batch in batches:
             for part, sets in _rows(batch, n):
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("node", "component", "blocks", "block", "copies")), _longs(sets)],
-                    ["node", "component", "blocks", "block", "copies", "grams"])
-
-    sets = texts.mapInArrow(gather, "node long, component long, blocks long, block int, copies long, grams array<long>")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))).select(
-        "node", "component", "block", "copies", "grams", F.least("block", "other").alias("i"),
+                    [*(part.column(c) for c in ("node", "groups", "copies")), _longs(sets)],
+                    ["node", "groups", "copies", "grams"])
+
+    sets = texts.mapInArrow(gather, "node long, groups array<struct<centre:long,blocks:int>>, copies long, grams array<long>")
+    pairs = sets.select("node", "copies", "grams", F.col("groups.centre").alias("centres"), F.inline("groups")).withColumn(
+        "block", F.pmod(F.hash("node"), F.col("blocks")))
+    pairs = pairs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "centre", "centres", "block", "copies", "grams", F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"))
-    links = saved(pairs.groupBy("component", "i", "j").applyInPandas(
+    links = saved(pairs.groupBy("centre", "i", "j").applyInPandas(
         _linked_blocks(percent), "a long, b long, links long"), "ngram-links")
 
     groups = components(links.select("a", "b"), "ngram-components")
