@@ -3,13 +3,17 @@ to a whole table of a data set. Functions take (spark, data_dir)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import corpus_table
 from strata.llm.decontaminate import find_leaks
 from strata.llm.jaccard import jaccard_components
+from strata.llm.licenses import scan_licenses
+from strata.llm.masked_lm import score_documents
 from strata.llm.mixing import mix_sources
+from strata.llm.quality import score_quality
+from strata.llm.secrets import scan_secrets
 from strata.llm.sharding import assign_shards
 from strata.llm.toxicity import score_toxicity, train_toxicity
 
@@ -47,3 +51,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, as it stands or with other values."""
     leaks = find_leaks(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", "item_id", "coverage", "new_values")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts and a keep-or-drop verdict for every document, with documents labelled good as the trusted ones."""
+    trusted = corpus_table(spark, data_dir, "labels").where("quality = 1")
+    scored = score_quality(corpus_table(spark, data_dir).select("doc_id", "text"), trusted)
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "quality")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(corpus_table(spark, data_dir))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as counts per pattern and as offsets."""
+    found = scan_secrets(corpus_table(spark, data_dir))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "novel")
+    counts = {f"n_{kind}": F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+              for kind in ("assign", "access", "hex")}
+    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
+                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a network trained on the corpus predicts every word of every document."""
+    return score_documents(corpus_table(spark, data_dir))
