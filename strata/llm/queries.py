@@ -10,6 +10,7 @@ from strata.llm.common import corpus_table
 from strata.llm.decontaminate import find_leaks
 from strata.llm.jaccard import jaccard_components
 from strata.llm.licenses import scan_licenses
+from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.masked_lm import score_documents
 from strata.llm.mixing import mix_sources
 from strata.llm.quality import score_quality
@@ -83,3 +84,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a network trained on the corpus predicts every word of every document."""
     return score_documents(corpus_table(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(corpus_table(spark, data_dir)).select("doc_id", "n_lines", "n_dropped", "text")
