@@ -68,12 +68,3 @@ def window_means(df: DataFrame, value: str, windows: dict[str, tuple[int, int]],
         if counts:
             aggs.append(F.count(F.when(inside, F.col(value))).alias(f"n_{name}"))
     return df.groupBy(*entity).agg(*aggs)
-
-
-def per_period_mean(df: DataFrame, value: str, period: str = "year") -> DataFrame:
-    """Unweighted mean of the non-null values of each period across entities.
-
-    The result has one row per period, so it is small by construction and can
-    be broadcast back to the rows; the aggregate combines map-side.
-    """
-    return df.groupBy(period).agg(F.avg(value).alias("_period_mean"))

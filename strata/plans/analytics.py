@@ -20,7 +20,6 @@ from strata.operators.ordering import exact_quantiles, with_previous
 from strata.operators.series import (
     first_value,
     growth_pct,
-    per_period_mean,
     previous_value,
     quantile_bucket,
     whole_series,
@@ -51,9 +50,11 @@ def wage_index(spark: SparkSession, data_dir: str, industry: str = FOCAL) -> Dat
     """Focal-industry PPP wage as an index (1 decimal) of that year's plain
     mean across areas. The per-year mean has one row per year and is broadcast."""
     f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"])
-    means = per_period_mean(f, "wage_annual_usd_ppp")
-    out = f.join(F.broadcast(means), "year", "left")
-    idx = round_decimal(F.try_divide(F.col("wage_annual_usd_ppp"), F.col("_period_mean")) * 100, 1)
+    totals = f.groupBy("year").agg(F.sum("wage_annual_usd_ppp").alias("_sum"),
+                                   F.count("wage_annual_usd_ppp").cast("decimal(10,0)").alias("_n"))
+    out = f.join(F.broadcast(totals), "year", "left")
+    # one exact division: a mean cut to a few decimals would misplace ties
+    idx = round_decimal(F.try_divide(F.col("wage_annual_usd_ppp") * F.col("_n") * 100, F.col("_sum")), 1)
     return out.select(
         "year", "country_code", "country_name",
         F.col("wage_annual_usd_ppp").cast(D).alias("wage_annual_usd_ppp"),
@@ -196,10 +197,15 @@ def growth_outliers(spark: SparkSession, data_dir: str, industry: str = FOCAL) -
     std = F.stddev_samp(F.col("yoy_growth_pct").cast(D)).over(area)
     g = g.withColumn("_mean", mean).withColumn("_std", std)
     x = F.col("yoy_growth_pct")
+    # |x - mean| > std, squared and multiplied out over whole hundredths, so that ties are exact
+    cents = F.round(x * 100, 0).cast("decimal(12,0)")
+    n, total = F.count(x).over(area).cast("decimal(4,0)"), F.sum(cents).over(area).cast("decimal(14,0)")
+    squares = F.sum((cents * cents).cast("decimal(24,0)")).over(area).cast("decimal(26,0)")
+    off = (n * cents - total).cast("decimal(15,0)")
+    outside = (n - 1) * off * off > n * (n * squares - total * total)
     cls = (
-        F.when(F.col("_std").isNull(), F.lit("normal"))
-        .when(x > F.col("_mean") + F.col("_std"), F.lit("high outlier"))
-        .when(x < F.col("_mean") - F.col("_std"), F.lit("low outlier"))
+        F.when(outside & (off > 0), F.lit("high outlier"))
+        .when(outside & (off < 0), F.lit("low outlier"))
         .otherwise(F.lit("normal"))
     )
     return g.select(

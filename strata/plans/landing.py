@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json import is_json_object
 from strata.operators.ordering import previous_within
 from strata.session import run_dir
 from strata.sources.versions import new_version, publish
@@ -207,15 +208,11 @@ def series_route(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 # ---------------------------------------------------------------- quarantine
 
-def _json_object(body) -> F.Column:
-    return F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{")
-
-
 def cube_reasons(cube_docs: DataFrame) -> DataFrame:
     """Each cube document with the first reason it cannot be used (null if usable)."""
     p = parse_cubes(cube_docs.withColumn("_body", F.col("body")))
     reason = (F.when(F.col("_body").isNull(), F.lit("null_body"))
-              .when(~_json_object(F.col("_body")), F.lit("invalid_json"))
+              .when(~is_json_object(F.col("_body")), F.lit("invalid_json"))
               .otherwise(F.col("reason")))
     return p.select(*[c for c in cube_docs.columns if c != "body"], reason.alias("reason"))
 
@@ -225,7 +222,7 @@ def bundle_reasons(series_docs: DataFrame) -> DataFrame:
     b = F.col("body")
     status = F.get_json_object(b, "$.status")
     reason = (F.when(b.isNull(), F.lit("null_body"))
-              .when(~_json_object(b), F.lit("invalid_json"))
+              .when(~is_json_object(b), F.lit("invalid_json"))
               .when(status.isNull() | (status != F.lit(SUCCEEDED)), F.lit("failed_status")))
     return series_docs.select(*[c for c in series_docs.columns if c != "body"], reason.alias("reason"))
 

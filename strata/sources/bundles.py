@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from strata.functions.json import json_object
+
 OBSERVATION = StructType([
     StructField("year", StringType()),
     StructField("period", StringType()),
@@ -45,7 +47,7 @@ def decimal_value(text: Column) -> Column:
 def parse_bundles(docs: DataFrame) -> DataFrame:
     """Parse each bundle body once into `_bundle` (null fields when unparseable)."""
     return docs.select(*[c for c in docs.columns if c != "body"],
-                       F.from_json(F.col("body"), BUNDLE_SCHEMA).alias("_bundle"))
+                       json_object(F.col("body"), BUNDLE_SCHEMA).alias("_bundle"))
 
 
 def observations(parsed: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:

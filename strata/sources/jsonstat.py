@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
+from strata.functions.json import json_object
+
 CATEGORY = StructType([
     StructField("index", StringType()),
     StructField("label", MapType(StringType(), StringType())),
@@ -72,7 +74,7 @@ def parse_cubes(docs: DataFrame) -> DataFrame:
     document is usable; else 'not_dataset' or 'size_mismatch'). Bodies that
     are null or not a JSON object parse to nulls and read as not a dataset.
     """
-    cube = F.from_json(F.col("body"), CUBE_SCHEMA)
+    cube = json_object(F.col("body"), CUBE_SCHEMA)
     df = docs.select(*[c for c in docs.columns if c != "body"], cube.alias("_cube"))
     ids, sizes, dims, raw_value = (F.col("_cube.id"), F.col("_cube.size"), F.col("_cube.dimension"),
                                    F.col("_cube.value"))

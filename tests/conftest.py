@@ -9,7 +9,7 @@ from strata.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(8)
+    s = local_session(8, **{"spark.driver.memory": "6g"})  # a test reads one very large document
     yield s
 
 
