@@ -48,7 +48,7 @@ class Novelty:
         return (len(self._compressor.compress((context + candidate).encode())) - alone) / max(1, len(candidate.encode()))
 
 
-def find_secrets(text: str | None, novelty: Novelty, least: float = 0.6) -> list[tuple[int, str, int]]:
+def find_secrets(text: str | None, novelty: Novelty, least: float = 0.75) -> list[tuple[int, str, int]]:
     """`(start, kind, end)` of every secret in `text`, in code points, sorted by start, then kind."""
     text = text or ""
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -63,7 +63,7 @@ def find_secrets(text: str | None, novelty: Novelty, least: float = 0.6) -> list
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
-def scan_secrets(docs: DataFrame, least: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, least: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and `secrets` (structs of `kind`, `start` and `end`, in code points,
     end exclusive) for every row. Null texts count as empty and repeated rows are
     scanned alike; whole texts are searched. Other columns are ignored."""
