@@ -88,8 +88,9 @@ def piece_signatures(grams: np.ndarray, percent: int) -> tuple[list[np.ndarray],
 
     Pairs are looked up in the size class of the larger set, so there is a list
     for the set's own class and one for the next if a partner there can be close
-    enough. Linked sets differ in at most k pieces. Pieces of fewer than two
-    n-grams say little; they are left out if more than k others remain.
+    enough. Linked sets differ in at most k pieces, so all but k of a set's
+    filled pieces are in both. Empty pieces say little; they are left out if
+    more than k others remain.
     """
     size, hashes, needs = len(grams), [], []
     own = size_class(size) if size else 0
@@ -102,10 +103,9 @@ def piece_signatures(grams: np.ndarray, percent: int) -> tuple[list[np.ndarray],
         counts, sums = np.bincount(part, minlength=parts), np.zeros(parts, np.uint64)
         np.add.at(sums, part, _mixed(grams + _MIX))
         tag = np.arange(parts, dtype=np.uint64) + np.uint64((c + 1) << 40)
-        signed, strong = _mixed(sums ^ _mixed(tag * _MIX)), counts >= 2
-        kept = signed[strong] if strong.sum() > k else signed
-        hashes.append(kept)
-        needs.append(len(kept) - k)
+        signed, filled = _mixed(sums ^ _mixed(tag * _MIX)), counts > 0
+        hashes.append(signed[filled] if filled.sum() > k else signed)
+        needs.append(max(1, int(filled.sum()) - k))
     return hashes, needs
 
 

@@ -87,14 +87,20 @@ def marginals(scores: np.ndarray, starts: np.ndarray, trans: np.ndarray) -> tupl
 
 def derived_labels(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
     """Word forms (`=word`) and word beginnings (`<part`) that together explain the toxic documents."""
+    def forms(words: list[str]) -> set[str]:
+        known = set(words)
+        return {f"={w}" for w in known} | {f"<{w[:n]}" for w in known for n in (4, 5, 6) if len(w) > n}
+
+    seen = Counter(f for i in np.flatnonzero(toxic) for f in forms(docs[i]))
+    seen = {f for f, n in seen.items() if n >= 3}
     holds, clean = defaultdict(set), Counter()
     for i, words in enumerate(docs):
-        forms = {f"={w}" for w in set(words)} | {f"<{w[:n]}" for w in set(words) for n in (4, 5, 6) if len(w) > n}
+        found = forms(words) & seen
         if toxic[i]:
-            for f in forms:
+            for f in found:
                 holds[f].add(i)
         else:
-            clean.update(forms)
+            clean.update(found)
     rate = max(1, toxic.sum()) / max(1, (1 - toxic).sum())
     # at least 20 times as frequent among toxic documents, with one imagined clean one
     strong = able = {f: d for f, d in holds.items() if len(d) >= 3 and len(d) >= 20 * rate * (clean[f] + 1)}
@@ -141,7 +147,7 @@ class ToxicityModel:
         before = np.concatenate([[0], label[:-1]]).astype(int)
         seen = np.bincount(2 * before[inside] + label[inside].astype(int), minlength=4)
         ids: dict[str, int] = {}
-        features = np.array([[ids.setdefault(x, len(ids)) for x in _parts(w)] for w in words])
+        features = np.array([[ids.setdefault(x, len(ids)) for x in _parts(w)] for w in words], np.int32)
         weights = np.zeros(len(ids))
         grads, bias_grad, trans_grad = np.full(len(ids), 1e-3), 1e-3, np.full(4, 1e-3)
         for _ in range(self.rounds):  # full-batch gradient steps with a rate per weight
