@@ -60,7 +60,8 @@ def window_means(df: DataFrame, value: str, windows: dict[str, tuple[int, int]],
     with no non-null value gives null (and a count of 0).
     """
     entity = [entity] if isinstance(entity, str) else list(entity)
-    v = F.col(value).cast("double") if as_double else F.col(value)
+    # a decimal mean has four places more than its input
+    v = F.col(value).cast("double" if as_double else "decimal(24,14)")
     aggs = []
     for name, (lo, hi) in windows.items():
         inside = F.col(period).between(lo, hi)

@@ -163,7 +163,7 @@ def median_vs_mean(spark: SparkSession, data_dir: str, industry: str = FOCAL) ->
     f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"])
     w = F.col("wage_annual_usd_ppp").cast(D)
     g = f.groupBy("country_code", "country_name").agg(
-        F.percentile(w, 0.5).alias("median"), F.avg(F.col("wage_annual_usd_ppp")).alias("mean"))
+        F.percentile(w, 0.5).alias("median"), F.avg(F.col("wage_annual_usd_ppp").cast("decimal(24,14)")).alias("mean"))
     return g.select(
         "country_code", "country_name",
         F.col("median").alias("median_tech_wage_ppp"),
@@ -179,7 +179,7 @@ def approx_median_vs_mean(spark: SparkSession, data_dir: str, industry: str = FO
     f = industry_star(Tables(spark, data_dir), "wage", industry, measures=["wage_annual_usd_ppp"])
     w = F.col("wage_annual_usd_ppp").cast(D)
     g = f.groupBy("country_code", "country_name").agg(
-        F.percentile_approx(w, 0.5, accuracy).alias("median"), F.avg(F.col("wage_annual_usd_ppp")).alias("mean"))
+        F.percentile_approx(w, 0.5, accuracy).alias("median"), F.avg(F.col("wage_annual_usd_ppp").cast("decimal(24,14)")).alias("mean"))
     return g.select(
         "country_code", "country_name",
         F.col("median").alias("median_tech_wage_ppp"),

@@ -227,13 +227,16 @@ def bundle_reasons(series_docs: DataFrame) -> DataFrame:
     return series_docs.select(*[c for c in series_docs.columns if c != "body"], reason.alias("reason"))
 
 
+def unusable(source_table: str, docs: DataFrame) -> DataFrame:
+    """Unusable documents of one landing table, each doc_id once, with reasons."""
+    reasons = {"cube_docs": cube_reasons, "series_docs": bundle_reasons}[source_table]
+    return reasons(unique_docs(docs)).where(F.col("reason").isNotNull()).select(
+        F.lit(source_table).alias("source_table"), "doc_id", "country_code", "reason")
+
+
 def quarantine(cube_docs: DataFrame, series_docs: DataFrame) -> DataFrame:
-    """Unusable documents of both landing tables, each doc_id once, with reasons."""
-    c = cube_reasons(unique_docs(cube_docs)).where(F.col("reason").isNotNull()).select(
-        F.lit("cube_docs").alias("source_table"), "doc_id", "country_code", "reason")
-    s = bundle_reasons(unique_docs(series_docs)).where(F.col("reason").isNotNull()).select(
-        F.lit("series_docs").alias("source_table"), "doc_id", "country_code", "reason")
-    return c.unionByName(s)
+    """Unusable documents of both landing tables."""
+    return unusable("cube_docs", cube_docs).unionByName(unusable("series_docs", series_docs))
 
 
 def usable_docs(docs: DataFrame, bad: DataFrame, source_table: str) -> DataFrame:

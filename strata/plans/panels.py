@@ -9,6 +9,8 @@ area, one row per area, industry and year.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +24,15 @@ from strata.plans.landing import (
     current_months,
     current_of,
     dimensions_of,
-    quarantine,
-    usable_docs,
+    unusable,
 )
 from strata.session import in_parallel, run_dir
 from strata.sources.csv import read_csv, write_csv
 from strata.sources.versions import new_version, publish, publish_many
 from strata.sources.jsonstat import codes_map, decode_cells, dimension_categories, parse_cubes
-from strata.sources.tables import Tables
+from strata.sources.tables import LANDING_SCHEMAS, Tables
+
+log = logging.getLogger(__name__)
 
 YEARS = (2010, 2024)
 FOCAL = "Technology"
@@ -168,7 +171,7 @@ def ppp_rows(land: Landing) -> DataFrame:
     return j.select(
         "country_code", "industry_code", "industry_label", "year",
         round_half_even(F.col("wage_annual_local"), 0).alias("wage_local"), "factor",
-        round_half_even(F.col("wage_annual_local") / F.col("factor"), 0).alias("wage_annual_usd_ppp"))
+        round_half_even(F.try_divide(F.col("wage_annual_local"), F.col("factor")), 0).alias("wage_annual_usd_ppp"))
 
 
 def ppp_convert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,24 +334,39 @@ def build_panels(land: Landing) -> dict[str, DataFrame]:
     return {"unemployment": unemployment_rows(land), "wage": wage_rows(land), "employment": employment_rows(land)}
 
 
-def unusable_dropped(spark: SparkSession, data_dir: str, out_dir: str) -> Landing:
+def usable_landing(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Landing, dict[str, Exception]]:
     """Quarantine unusable landed documents (written beside the panels) and
-    return the landing view of the documents that passed."""
+    return the landing view of the documents that passed. A landing table that
+    cannot be read counts as empty there, and its error is returned."""
     t = Tables(spark, data_dir)
     q_path = new_version(out_dir, "quarantine")
-    quarantine(t.cube_docs, t.series_docs).write.parquet(q_path)
-    publish(spark, out_dir, "quarantine", q_path)
-    bad = spark.read.parquet(q_path)
-    return Landing(spark, data_dir, usable_docs(t.cube_docs, bad, "cube_docs"),
-                   usable_docs(t.series_docs, bad, "series_docs"))
+    errors: dict[str, Exception] = {}
 
-
-def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[str, bool, int]]:
+    def passed(name: str) -> DataFrame:
+        try:
+            docs, path = t.get(name), f"{q_path}/source_table={name}"
+            unusable(name, docs).drop("source_table").write.parquet(path)
+            return docs.join(spark.read.parquet(path).select("doc_id"), "doc_id", "left_anti")
+        except Exception as error:
+            log.exception("landing table %s cannot be read", name)
+            errors[name] = error
+            return spark.createDataFrame([], LANDING_SCHEMAS[name])
+
+    docs = in_parallel({name: (lambda n=name: passed(n)) for name in LANDING_SCHEMAS})
+    if len(errors) < len(docs):
+        publish(spark, out_dir, "quarantine", q_path)
+    return Landing(spark, data_dir, docs["cube_docs"], docs["series_docs"]), errors
+
+
+def refresh_panels(spark: SparkSession, data_dir: str,
+                   out_dir: str) -> tuple[list[tuple[str, bool, int]], dict[str, Exception]]:
     """Build and write the three panels as new published versions under
     `out_dir/<panel>/`, each replacing the previous one as current. A panel
-    with no rows is not written; a failure in one panel does not stop the
-    others. Returns (panel, written, n_rows)."""
-    land = unusable_dropped(spark, data_dir, out_dir).stage(out_dir)
+    with no rows is not written; a failure in one landing table or panel does
+    not stop the others. Returns (panel, written, n_rows) for each panel, and
+    the errors by landing table or panel."""
+    land, errors = usable_landing(spark, data_dir, out_dir)
+    land = land.stage(out_dir)
 
     def write(name: str, df: DataFrame) -> tuple[str | None, int]:
         try:
@@ -357,7 +375,9 @@ def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tup
             path = new_version(out_dir, name)
             df.write.parquet(path)
             return (path, spark.read.parquet(path).count())
-        except Exception:
+        except Exception as error:
+            log.exception("panel %s cannot be written", name)
+            errors[name] = error
             return (None, 0)
 
     built = build_panels(land)
@@ -366,12 +386,13 @@ def refresh_panels(spark: SparkSession, data_dir: str, out_dir: str) -> list[tup
     written = [(name, path) for name, (path, _) in done.items() if path is not None]
     if written:
         publish_many(spark, out_dir, written)
-    return [(name, done[name][0] is not None, done[name][1]) for name in built]
+    return [(name, done[name][0] is not None, done[name][1]) for name in built], errors
 
 
 def panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The end-to-end batch job: landed cubes and bundles to the three written
-    annual panels, reporting per panel whether it was written and its rows."""
+    annual panels, reporting per panel whether it was written and its rows.
+    Errors go to the log."""
     out_dir = out_dir or run_dir(spark, "panels")
-    report = refresh_panels(spark, data_dir, out_dir)
+    report, _ = refresh_panels(spark, data_dir, out_dir)
     return spark.createDataFrame(report, "panel STRING, written BOOLEAN, n_rows BIGINT")

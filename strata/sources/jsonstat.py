@@ -3,8 +3,8 @@
 A cube document holds `id` (dimension ids in order), `size` (categories per
 dimension), `dimension` (per id: category `index` and `label`) and a flat
 row-major `value` list. Decoding is a narrow, per-document transformation:
-`from_json` with a declared schema, then pure column expressions and one
-`explode` of cell positions. Documents are never gathered on the driver.
+`from_json` with a declared schema, then pure column expressions, an `explode`
+into blocks of cells and one into cells. Documents are never gathered on the driver.
 
 The category `index` may be an object (code -> position), an array of codes,
 or absent for a single category; `value` may be an array or an object keyed
@@ -40,6 +40,7 @@ CUBE_SCHEMA = StructType([
 META = ["doc_id", "country_code", "table_code", "fetched_at"]
 
 COORD = "struct<dimension:string,code:string,label:string>"
+BLOCK = 4096  # cells that are expanded at a time
 
 
 def _starts_with(c: Column, ch: str) -> Column:
@@ -116,6 +117,39 @@ def parse_cubes(docs: DataFrame) -> DataFrame:
     ).withColumn("usable", F.col("reason").isNull())
 
 
+def _blocks(values: Column, value_map: Column, n_cells: Column) -> Column:
+    """A cube's cells as blocks of up to `BLOCK` neighbours: `start`, `count`
+    and the `values` of the first ones (the others have none).
+
+    An array of values is cut into slices. An object's entries are sorted by
+    position, and each one's block reaches to the next entry; an entry at -1
+    stands before the first. Both take time in proportion to the values, and a
+    long run without values costs one short block for each `BLOCK` cells.
+    """
+    def cut(first: Column, end: Column, held) -> Column:
+        return F.transform(F.sequence(first, end - 1, F.lit(BLOCK).cast("long")), lambda at: F.struct(
+            at.alias("start"), F.least(end - at, F.lit(BLOCK)).cast("int").alias("count"), held(at).alias("values")))
+
+    zero = F.lit(0).cast("long")
+    listed = F.transform(F.array(values), lambda v: cut(
+        zero, n_cells, lambda at: F.slice(v, (at + 1).cast("int"), F.lit(BLOCK))))
+
+    position = lambda e: e["key"].try_cast("long")
+    known = F.filter(F.map_entries(value_map), lambda e: (position(e).cast("string") == e["key"]) & position(e).between(0, n_cells - 1))
+    placed = F.array_sort(F.transform(known, lambda e: F.struct(position(e).alias("p"), e["value"].alias("v"))))
+    before = F.array(F.struct(F.lit(-1).cast("long").alias("p"), F.lit(None).cast("string").alias("v")))
+
+    def reach(entries: Column) -> Column:
+        def block(e: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(entries, i + 1)["p"], n_cells)
+            # of a repeated key, only the last entry has a block
+            return F.when(end > e["p"], cut(e["p"], end, lambda at: F.when(at == e["p"], F.array(e["v"])))).otherwise(F.array())
+        return F.flatten(F.transform(entries, block))
+
+    keyed = F.transform(F.array(F.concat(before, placed)), reach)
+    return F.when(values.isNotNull(), F.get(listed, F.lit(0))).otherwise(F.get(keyed, F.lit(0)))
+
+
 def decode_cells(parsed: DataFrame, labels: bool = True) -> DataFrame:
     """One row per cell of each usable parsed cube.
 
@@ -126,14 +160,16 @@ def decode_cells(parsed: DataFrame, labels: bool = True) -> DataFrame:
     left null for jobs that select on codes only.
     """
     # The usability test sits inside the explode rather than in a filter, and
-    # the explode is the outer form followed by a null filter: a filter before
+    # the explodes are the outer form followed by a null filter: a filter before
     # the explode (written, or inferred by Spark for a plain explode) would be
     # pushed below the parse and parse every body again.
     pos = F.col("position")
-    positions = F.when(F.col("usable") & (F.col("_n_cells") > 0),
-                       F.sequence(F.lit(0).cast("long"), F.col("_n_cells") - 1))
-    cells = parsed.select(*META, "_dims", "_values", "_value_map", F.explode_outer(positions).alias("position"))
-    cells = cells.where(pos.isNotNull())
+    blocks = F.when(F.col("usable") & (F.col("_n_cells") > 0), _blocks(F.col("_values"), F.col("_value_map"), F.col("_n_cells")))
+    held = parsed.select(*META, "_dims", F.explode_outer(blocks).alias("_b")).where(F.col("_b").isNotNull())
+    in_block = F.transform(F.sequence(F.lit(0), F.col("_b.count") - 1), lambda i: F.struct(
+        (F.col("_b.start") + i).alias("position"), F.get(F.col("_b.values"), i).alias("value")))
+    cells = held.select(*META, "_dims", F.explode_outer(in_block).alias("_c")).where(F.col("_c.position") >= 0)
+    cells = cells.select(*META, "_dims", "_c.position", F.col("_c.value").alias("_value"))
 
     def coord(d):
         k = (F.floor(pos / d["stride"]) % d["size"] + 1).cast("int")
@@ -141,12 +177,10 @@ def decode_cells(parsed: DataFrame, labels: bool = True) -> DataFrame:
         return F.struct(d["dimension"].alias("dimension"), F.try_element_at(d["codes"], k).alias("code"),
                         label.alias("label"))
 
-    value = F.coalesce(F.try_element_at(F.col("_values"), (pos + 1).cast("int")),
-                       F.try_element_at(F.col("_value_map"), pos.cast("string")))
     return cells.select(
         *META, "position",
         F.transform(F.col("_dims"), coord).cast(f"array<{COORD}>").alias("coords"),
-        value.try_cast("double").alias("value"),
+        F.col("_value").try_cast("double").alias("value"),
     )
 
 

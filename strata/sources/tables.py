@@ -8,12 +8,30 @@ into each scan, so a job that needs two columns reads two columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LANDING_TABLES = ("cube_docs", "series_docs")
 LOOKUP_TABLES = ("series_catalog", "countries", "industries", "industry_labels", "ppp_factors", "workforce")
 FACT_TABLES = ("unemployment_facts", "employment_facts", "wage_facts")
 ALL_TABLES = LANDING_TABLES + LOOKUP_TABLES + FACT_TABLES
 
+SERIES_DOC_SCHEMA = StructType([
+    StructField("doc_id", LongType()),
+    StructField("country_code", StringType()),
+    StructField("fetched_at", TimestampNTZType()),
+    StructField("landed_at", TimestampNTZType()),
+    StructField("body", StringType()),
+])
+CUBE_DOC_SCHEMA = StructType([
+    StructField("doc_id", LongType()),
+    StructField("country_code", StringType()),
+    StructField("table_code", StringType()),
+    StructField("fetched_at", TimestampNTZType()),
+    StructField("landed_at", TimestampNTZType()),
+    StructField("body", StringType()),
+])
+LANDING_SCHEMAS = {"cube_docs": CUBE_DOC_SCHEMA, "series_docs": SERIES_DOC_SCHEMA}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

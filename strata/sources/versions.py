@@ -16,6 +16,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,23 @@ def publish_many(spark: SparkSession, base: str, entries: list[tuple[str, str]],
     spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{base.rstrip('/')}/{LOG}")
 
 
+def read_log(spark: SparkSession, base: str) -> DataFrame | None:
+    """The log under `base`, or None if nothing was ever published there. Any
+    other failure to read it is raised, so that existing versions never count
+    as missing."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{base.rstrip('/')}/{LOG}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current(spark: SparkSession, base: str, name: str, before_seq: int | None = None) -> str | None:
     """Path of the current version of `name` (with `before_seq`, the newest
     one published with a smaller sequence number), or None."""
-    try:
-        log = spark.read.parquet(f"{base.rstrip('/')}/{LOG}")
-    except Exception:
+    log = read_log(spark, base)
+    if log is None:
         return None
     log = log.where(F.col("name") == name)
     if before_seq is not None:

@@ -2,7 +2,7 @@
 
 Two streaming queries read the same landing folder:
 
-* a quarantine query appends unusable documents, with their reason, to a
+* a quarantine query appends unusable documents, each once with its reason, to a
   Parquet table through the file sink, which is exactly-once across restarts;
 * a current-value query decodes usable documents and keeps, per key, the
   value of the latest fetch (fetched_at, then doc_id) in Spark's state store
@@ -25,29 +25,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from strata.plans.landing import bundle_reasons, cube_reasons
 from strata.session import run_dir
 from strata.sources import versions
 from strata.sources.bundles import month_of, observations, parse_bundles
 from strata.sources.jsonstat import cell_name, decode_cells, parse_cubes
-
-SERIES_DOC_SCHEMA = StructType([
-    StructField("doc_id", LongType()),
-    StructField("country_code", StringType()),
-    StructField("fetched_at", TimestampNTZType()),
-    StructField("landed_at", TimestampNTZType()),
-    StructField("body", StringType()),
-])
-CUBE_DOC_SCHEMA = StructType([
-    StructField("doc_id", LongType()),
-    StructField("country_code", StringType()),
-    StructField("table_code", StringType()),
-    StructField("fetched_at", TimestampNTZType()),
-    StructField("landed_at", TimestampNTZType()),
-    StructField("body", StringType()),
-])
+from strata.sources.tables import CUBE_DOC_SCHEMA, SERIES_DOC_SCHEMA
 
 MONTH_KEYS = ["series_id", "year", "month"]
 MONTH_COLUMNS = ["series_id", "year", "month", "country_code", "value", "doc_id", "fetched_at"]
@@ -107,9 +92,8 @@ class VersionedTable:
 
     def _paths(self, before_batch: int | None = None, only: list[int] | None = None) -> list[str]:
         """Current version path of each bucket (one small row per bucket)."""
-        try:
-            log = self.spark.read.parquet(f"{self.path}/{versions.LOG}")
-        except Exception:
+        log = versions.read_log(self.spark, self.path)
+        if log is None:
             return []
         log = log.where(F.col("name").startswith("bucket="))
         if before_batch is not None:
@@ -150,13 +134,18 @@ class VersionedTable:
 
 def _run(spark: SparkSession, docs: DataFrame, reasons: Callable[[DataFrame], DataFrame],
          current: DataFrame, table: VersionedTable, state_dir: str, available_now: bool = True) -> None:
-    quarantined = reasons(docs).where(F.col("reason").isNotNull())
+    # the state holds the ids of unusable documents only
+    quarantined = reasons(docs).where(F.col("reason").isNotNull()).dropDuplicates(["doc_id"])
     q1 = (quarantined.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{state_dir}/checkpoints/quarantine")
           .option("path", f"{state_dir}/quarantine"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        batch.persist()  # used several times
+        try:
+            table.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     q2 = (current.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{state_dir}/checkpoints/current"))

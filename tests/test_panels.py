@@ -179,25 +179,39 @@ def test_fact_load_fails_on_unknown_area(spark, mini, tmp_path):
         pq.write_table(pq.read_table(f"{mini}/{name}.parquet"), d / f"{name}.parquet")
     pq.write_table(pq.read_table(f"{mini}/countries.parquet").slice(1), d / "countries.parquet")
     with pytest.raises(Exception, match="area missing from countries"):
-        warehouse.unemployment_fact(spark, str(d)).collect()
+        warehouse.unemployment_fact(spark, str(d)).select("country_code", "year").collect()
 
 
-def test_star_load_rerun_reports_no_change(spark, mini, tmp_path):
-    import shutil
-
-    out = tmp_path / "load1"
-    first = {(r.fact, r.action): r.n_rows for r in warehouse.star_load(spark, mini, str(out)).collect()}
+@pytest.mark.parametrize("load", [warehouse.star_load, warehouse.refresh_and_load])
+def test_a_second_load_reports_no_change(spark, mini, tmp_path, load):
+    first = {(r.fact, r.action): r.n_rows for r in load(spark, mini, str(tmp_path)).collect()}
     assert len(first) == 12 and first[("wage", "inserted")] > 0 and first[("wage", "updated")] == 0
-    data2 = tmp_path / "data2"
-    shutil.copytree(mini, data2)
-    loaded = Path(versions.current(spark, str(out), "warehouse").removeprefix("file:"))
-    for table in ("unemployment_facts", "wage_facts", "employment_facts"):
-        (data2 / f"{table}.parquet").unlink()
-        shutil.copytree(loaded / f"{table}.parquet", data2 / f"{table}.parquet")
-    second = {(r.fact, r.action): r.n_rows for r in warehouse.star_load(spark, str(data2), str(tmp_path / "l2")).collect()}
+    second = {(r.fact, r.action): r.n_rows for r in load(spark, mini, str(tmp_path)).collect()}
     for fact in ("unemployment", "wage", "employment"):
         assert second[(fact, "inserted")] == 0 and second[(fact, "updated")] == 0
-        assert second[(fact, "unchanged")] == first[(fact, "inserted")]
+        assert second[(fact, "unchanged")] == sum(first[(fact, a)] for a in ("inserted", "updated", "unchanged"))
+        assert second[(fact, "retained")] == first[(fact, "retained")]
+
+
+def test_an_unreadable_landing_table_stops_no_other(spark, mini, tmp_path):
+    import shutil
+
+    broken = shutil.copytree(mini, str(tmp_path / "data"))
+    Path(broken, "series_docs.parquet").write_bytes(b"made up, not Parquet")
+    found = {r.panel: r.written for r in panels.panel_refresh(spark, broken, str(tmp_path / "out")).collect()}
+    assert found == {"unemployment": False, "wage": True, "employment": True}
+    with pytest.raises(RuntimeError, match="series_docs"):
+        warehouse.refresh_and_load(spark, broken, str(tmp_path / "out2"))
+    assert versions.current(spark, str(tmp_path / "out2"), "warehouse") is None
+
+
+def test_panel_rows_that_share_a_warehouse_key(spark):
+    rows = [("AA", 2015, "510", "Technology", 1.0), ("AA", 2015, "J", "Technology", 3.0), ("AA", 2015, "IC", "Technology", 2.0)]
+    panel = spark.createDataFrame(rows, "country_code string, year int, industry_code string, industry string, employment_count double")
+    areas = spark.createDataFrame([("AA", "x")], "country_code string, agency string")
+    industries = spark.createDataFrame([(1, "Technology", "510")], "industry_id int, common_name string, code_b string")
+    facts = warehouse.employment_fact_rows(panel.selectExpr("*", "1.0 as employment_pct"), areas, industries)
+    assert [r.employment_count for r in warehouse.one_per_key(facts, "employment").collect()] == [2]
 
 
 def test_reruns_publish_new_versions_without_deleting(spark, mini, tmp_path):

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import landing
+from strata.sources import versions
 from strata.streaming import ingest
 
 
@@ -38,6 +39,14 @@ def test_stream_matches_batch_after_restart(spark, data_root, tmp_path, kind):
     _land([(landing_dir, files[3][1], f"{table}-redelivered.parquet")])
     final = run(spark, str(landing_dir), state, files_per_batch=1)
     assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
-    q = {(r.doc_id, r.country_code, r.reason) for r in spark.read.parquet(f"{state}/quarantine").collect()}
+    q = sorted((r.doc_id, r.country_code, r.reason) for r in spark.read.parquet(f"{state}/quarantine").collect())
     v = landing.landing_validation(spark, odd, str(tmp_path / "validation")).where(f"source_table = '{table}'")
-    assert q == {(r.doc_id, r.country_code, r.reason) for r in v.collect()}
+    assert q == sorted((r.doc_id, r.country_code, r.reason) for r in v.collect())
+
+
+def test_only_a_missing_log_means_no_table(spark, tmp_path):
+    assert versions.current(spark, str(tmp_path), "x") is None
+    (tmp_path / versions.LOG).mkdir()
+    (tmp_path / versions.LOG / "part-0.parquet").write_bytes(b"made up, not Parquet")
+    with pytest.raises(Exception):
+        ingest.VersionedTable(spark, str(tmp_path), ["k"], ["k"]).read()
