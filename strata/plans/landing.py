@@ -239,16 +239,10 @@ def quarantine(cube_docs: DataFrame, series_docs: DataFrame) -> DataFrame:
     return unusable("cube_docs", cube_docs).unionByName(unusable("series_docs", series_docs))
 
 
-def usable_docs(docs: DataFrame, bad: DataFrame, source_table: str) -> DataFrame:
-    """The documents of one landing table that passed every check, unchanged."""
-    ids = bad.where(F.col("source_table") == source_table).select("doc_id")
-    return docs.join(ids, "doc_id", "left_anti")
-
-
 def landing_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine unusable landed documents: write them, with the first failing
     reason, to a new published version of the quarantine table under
-    `out_dir` and return its rows. Good documents flow on through `usable_docs`."""
+    `out_dir` and return its rows. Good documents stay as they are."""
     t = Tables(spark, data_dir)
     base = out_dir or run_dir(spark, "quarantine")
     path = new_version(base, "quarantine")

@@ -112,7 +112,14 @@ class VersionedTable:
         """Publish new versions of the buckets `changed` touches: their rows of
         the newest earlier batch, with `changed` rows replacing rows of the
         same key (null-safe). A replayed batch starts from the same versions."""
-        changed = changed.select(*self.columns).withColumn("_bucket", self._bucket())
+        changed = changed.select(*self.columns).withColumn("_bucket", self._bucket()).repartition("_bucket")
+        changed.persist()  # used several times
+        try:
+            self._publish(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
         touched = [r["_bucket"] for r in changed.select("_bucket").distinct().collect()]
         if not touched:
             return
@@ -141,11 +148,7 @@ def _run(spark: SparkSession, docs: DataFrame, reasons: Callable[[DataFrame], Da
           .option("path", f"{state_dir}/quarantine"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # used several times
-        try:
-            table.upsert(batch, batch_id)
-        finally:
-            batch.unpersist()
+        table.upsert(batch, batch_id)
 
     q2 = (current.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{state_dir}/checkpoints/current"))
