@@ -1,101 +1,237 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
 Every word is predicted from the two words on each side of it, and a document's
-score is the sum of these log-probabilities. Words are hashed to a fixed number
-of ids, and ids are grouped into classes of about equal frequency: the network
-predicts the class, and the corpus counts give the word within its class.
-
-Each task trains a copy of the network on its share of the corpus, from the same
-start, and the copies are averaged by their numbers of words. Nothing that
-reaches the driver grows with the corpus: one count for each id, one value for
-each weight.
+score is the sum of these log-probabilities. The vocabulary is counted over all
+documents. Laid end to end by falling count, each word as long as its count, the
+words tile a line; halving that line again and again gives a tree in which a word
+has a place as high up as it is frequent. The network predicts one of the line's
+64 parts, the class, and then each turn down to the word. Where a part holds
+fewer than `LEAST` occurrences there is too little to learn from: its words share
+a context vector, and their counts tell them apart.
+
+Documents are packed into blocks with a vocabulary of their own, and only the
+vectors that a block needs are joined to it. Each block trains a copy from the
+same start, and every vector is averaged over the blocks that use it. What
+reaches the driver is one row for each distinct count, of which a corpus of n
+words has at most the square root of 2n.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import saved
+from strata.operators.ordering import global_row_number
 
-IDS = 1 << 16
-CLASSES = 64
+CLASS_BITS = 6
+CLASSES = 1 << CLASS_BITS
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
-STEP = 16_384  # words in a training or scoring step
-
-
-class WindowNetwork:
-    """Predicts a word's class from the classes around it: summed embeddings, tanh, softmax."""
-
-    def __init__(self, weights: np.ndarray | None = None):
-        shapes = [(len(OFFSETS), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-        sizes = [int(np.prod(s)) for s in shapes]
-        if weights is None:
-            weights = np.random.default_rng(7).normal(0, 0.3, sum(sizes))
-            weights[-CLASSES:] = 0
-        self.weights = np.asarray(weights, np.float32).copy()
-        parts = np.split(self.weights, np.cumsum(sizes)[:-1])  # views
-        self.embed, self.out, self.bias = (p.reshape(s) for p, s in zip(parts, shapes))
-        self.squares = [np.full(s, 1e-4, np.float32) for s in shapes]
-
-    def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.embed[0][context[0]]
-        for j in range(1, len(OFFSETS)):
-            hidden += self.embed[j][context[j]]
+LEAST_BITS = 8
+LEAST = 1 << LEAST_BITS
+STEP = 4_096  # words in a training or scoring step
+BLOCK = 2_000_000  # words after which a block is closed
+SHARED = len(OFFSETS) * HIDDEN + CLASSES + CLASSES // HIDDEN + 1  # vectors that every block uses
+
+
+class WordTree:
+    """Places of words on the line. `bases` has the start of each group of words
+    with the same count, `counts` that count, in falling order."""
+
+    def __init__(self, bases: np.ndarray, counts: np.ndarray, total: int):
+        self.bases, self.counts, self.total = bases, counts, total
+        self.bits = max(CLASS_BITS, int(total - 1).bit_length())
+        self.top = self.bits - CLASS_BITS  # a class is 2 ** top long
+        edges = self.before(np.arange(CLASSES + 1) << self.top)
+        self.class_odds = np.log(np.maximum(np.diff(edges), 1e-30) / total).astype(np.float32)
+
+    def group(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bases, at, "right") - 1
+
+    def before(self, at: np.ndarray) -> np.ndarray:
+        """Occurrences of all words that start before `at`."""
+        at = np.minimum(at, self.total)
+        g = self.group(at)
+        return self.bases[g] - (self.bases[g] - at) // self.counts[g] * self.counts[g]
+
+    def paths(self, starts: np.ndarray):
+        """For words by their starts: class, key of the context vector, log-share
+        that counts decide, and the turns (word, node key, right or left, log-odds by count)."""
+        count = self.counts[self.group(starts)]
+        leaf = np.minimum(np.maximum(np.frexp(count.astype(float))[1] - 1, LEAST_BITS), self.bits)
+        key = (np.int64(1) << (self.bits - leaf)) + (starts >> leaf)
+        low = np.minimum(leaf, self.top)
+        share = np.log(count / (self.before(((starts >> low) + 1) << low) - self.before(starts >> low << low)))
+        turns = []
+        for level in range(self.top, 0, -1):
+            word = np.flatnonzero(low < level)
+            if not len(word):
+                continue
+            node, inverse = np.unique(starts[word] >> level, return_inverse=True)
+            a, b, c = (self.before((2 * node + k) << (level - 1)) for k in range(3))
+            real = ((b > a) & (c > b))[inverse]  # with an empty half there is no choice
+            odds = np.log(np.maximum(c - b, 1) / np.maximum(b - a, 1))[inverse]
+            node = (np.int64(1) << (self.bits - level)) + node[inverse]
+            right = (starts[word] >> (level - 1)) & 1
+            turns.append([x[real] for x in (word, node, right, odds)])
+        word, node, right, odds = (np.concatenate(x) for x in zip(*turns)) if turns else (np.zeros(0, np.int64),) * 4
+        order = np.argsort(word, kind="stable")
+        return starts >> self.top, key, share, (word[order], node[order], right[order], odds[order].astype(np.float32))
+
+
+def row_sums(at: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the `vectors` at each of `size` places."""
+    cells = (at[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+    return np.bincount(cells, vectors.ravel(), size * HIDDEN).reshape(size, HIDDEN).astype(np.float32)
+
+
+def first_vectors(keys: np.ndarray) -> np.ndarray:
+    """The same random vector for a key wherever it is made, between -1 and 1."""
+    x = (keys.astype(np.uint64)[:, None] * np.uint64(HIDDEN) + np.arange(HIDDEN, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x >> np.uint64(40)).astype(np.float32) / (1 << 23) - 1)
+
+
+class BlockNetwork:
+    """The part of the network that one block's words need: `vectors` by `keys`.
+    The first `SHARED` are the weights of the neighbours' places, of the classes
+    with their biases, and the vector beyond a document's ends; the rest are
+    context vectors of words and vectors of turns."""
+
+    def __init__(self, tree: WordTree, starts: np.ndarray):
+        self.tree = tree
+        self.classes, context, self.share, (word, node, self.right, self.odds) = tree.paths(starts)
+        used, places = np.unique(np.concatenate([context, node]), return_inverse=True)
+        self.keys = np.concatenate([-1 - np.arange(SHARED), used])
+        self.context, self.node = places[:len(context)] + SHARED, places[len(context):] + SHARED
+        self.turns = np.bincount(word, minlength=len(starts))
+        self.first = np.cumsum(self.turns) - self.turns
+        self.vectors = first_vectors(self.keys)
+        self.vectors[self.node] = 0
+        self.vectors[:SHARED] *= 0.4
+        self.vectors[SHARED - 1 - CLASSES // HIDDEN:SHARED - 1] = 0
+        self.squares = np.ones(len(self.keys), np.float32)
+        self.squares_shared = np.full((SHARED, HIDDEN), 1e-4, np.float32)
+        self._views()
+
+    def _views(self) -> None:
+        a, b = len(OFFSETS) * HIDDEN, len(OFFSETS) * HIDDEN + CLASSES
+        self.mix = self.vectors[:a].reshape(len(OFFSETS), HIDDEN, HIDDEN)
+        self.out, self.bias = self.vectors[a:b], self.vectors[b:SHARED - 1].reshape(-1)
+
+    def load(self, keys: np.ndarray, vectors: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.vectors = vectors[order[np.searchsorted(keys, self.keys, sorter=order)]]
+        self._views()
+
+    def step(self, words: np.ndarray, doc: np.ndarray, a: int, b: int, rate: float = 0.0) -> np.ndarray:
+        """Log-probabilities of the words from `a` to `b`; with a `rate`, also learns from them."""
+        low, high = max(0, a + OFFSETS[0]), min(len(words), b + OFFSETS[-1])
+        near = np.append(self.context[words[low:high]], SHARED - 1)
+        x, at, target = self.vectors.take(near, axis=0), np.arange(a, b), words[a:b]
+        hidden, places = np.zeros((b - a, HIDDEN), np.float32), []
+        for j, o in enumerate(OFFSETS):
+            there = np.clip(at + o, 0, len(words) - 1)
+            place = np.where((there == at + o) & (doc[there] == doc[at]), there - low, high - low)
+            hidden += (x @ self.mix[j]).take(place, axis=0)
+            places.append(place)
         np.tanh(hidden, out=hidden)
-        p = hidden @ self.out + self.bias
+        p = hidden @ self.out.T + (self.bias + self.tree.class_odds)
         p -= p.max(axis=1, keepdims=True)
         np.exp(p, out=p)
         p /= p.sum(axis=1, keepdims=True)
-        return hidden, p
-
-    def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        return np.log(np.maximum(self._forward(context)[1][np.arange(len(target)), target], 1e-12))
-
-    def learn(self, context: np.ndarray, target: np.ndarray, rate: float = 0.1) -> None:
-        hidden, p = self._forward(context)
-        p[np.arange(len(target)), target] -= 1
-        p /= len(target)
-        back = (p @ self.out.T) * (1 - hidden * hidden)
-        embed = np.zeros_like(self.embed)
-        for j in range(len(OFFSETS)):
-            places = (context[j][:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-            embed[j] = np.bincount(places, back.ravel(), (CLASSES + 1) * HIDDEN).reshape(-1, HIDDEN)
-        for w, s, g in zip((self.embed, self.out, self.bias), self.squares, (embed, hidden.T @ p, p.sum(axis=0))):
-            s += g * g
-            w -= rate * g / np.sqrt(s)
-
-
-def contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Classes at each offset from every word; `CLASSES` stands beyond a document's ends."""
-    out = np.full((len(OFFSETS), len(classes)), CLASSES)
-    doc, at = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)), np.arange(len(classes))
-    for j, o in enumerate(OFFSETS):
-        near = at[max(0, -o):len(at) - max(0, o)]
-        same = doc[near] == doc[near + o]
-        out[j][near[same]] = classes[near[same] + o]
-    return out
-
-
-def frequency_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's class, by falling frequency with equal shares of all words, and its log-share of its class."""
-    order = np.argsort(-counts, kind="stable")
-    smoothed = counts[order] + 0.5
-    # the square root of the counts leaves the most frequent words classes of their own
-    mass = np.cumsum(np.sqrt(smoothed))
-    classes = np.empty(len(counts), np.int64)
-    classes[order] = np.minimum((mass - np.sqrt(smoothed)) / mass[-1] * CLASSES, CLASSES - 1).astype(np.int64)
-    total = np.bincount(classes, counts + 0.5, CLASSES)
-    return classes, np.log((counts + 0.5) / total[classes])
-
-
-def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    lists = batch.column("_words")
-    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).astype(np.int64)
-    return lists.flatten().to_numpy(zero_copy_only=False), ends
+        row, kind = np.arange(b - a), self.classes[target]
+        result = self.share[target] + np.log(np.maximum(p[row, kind], 1e-30))
+
+        turns = self.turns[target]
+        each = np.repeat(row, turns)
+        turn = np.arange(len(each)) + np.repeat(self.first[target] - (np.cumsum(turns) - turns), turns)
+        node, right = self.node[turn], self.right[turn]
+        u, h = self.vectors.take(node, axis=0), hidden.take(each, axis=0)
+        z = np.einsum("ij,ij->i", u, h) + self.odds[turn]
+        against = np.minimum(np.where(right == 1, -z, z), 80)
+        result += np.bincount(each, -np.log1p(np.exp(against)), b - a)
+        if not rate:
+            return result
+
+        p[row, kind] -= 1
+        wrong = (1 / (1 + np.exp(np.minimum(-z, 80))) - right).astype(np.float32)[:, None]
+        back = p @ self.out + row_sums(each, wrong * u, b - a)
+        back *= 1 - hidden * hidden
+        shared, dx = np.zeros((SHARED, HIDDEN), np.float32), np.zeros_like(x)
+        for j, place in enumerate(places):
+            moved, inside = np.zeros_like(x), place < high - low
+            moved[place[inside]] = back[inside]
+            moved[-1] = back[~inside].sum(axis=0)
+            shared[j * HIDDEN:(j + 1) * HIDDEN] = x.T @ moved
+            dx += moved @ self.mix[j].T
+        first = len(OFFSETS) * HIDDEN
+        shared[first:first + CLASSES] = p.T @ hidden
+        shared[first + CLASSES:-1] = p.sum(axis=0).reshape(-1, HIDDEN)
+        shared[-1] = dx[-1]
+        shared /= b - a
+        self._learn(np.concatenate([near[:-1], node]), np.concatenate([dx[:-1], wrong * h]), rate)
+        self.squares_shared += shared * shared
+        self.vectors[:SHARED] -= 0.5 * rate * shared / np.sqrt(self.squares_shared)
+        return result
+
+    def _learn(self, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
+        place = np.zeros(len(self.keys), np.int64)
+        place[rows] = 1
+        used = np.flatnonzero(place)
+        place[used] = np.arange(len(used))
+        rows, change = used, row_sums(place[rows], change, len(used))
+        self.squares[rows] += np.einsum("ij,ij->i", change, change) / HIDDEN
+        self.vectors[rows] -= rate * change / np.sqrt(self.squares[rows])[:, None]
+
+    def uses(self, words: np.ndarray) -> np.ndarray:
+        """How often the block's words use each vector."""
+        n = np.bincount(words, minlength=len(self.turns))
+        used = np.bincount(self.context, n, len(self.keys)) + np.bincount(self.node, np.repeat(n, self.turns), len(self.keys))
+        used[:SHARED] = len(words)
+        return used
+
+
+def _numbers(column: pa.Array, i: int) -> np.ndarray:
+    return column[i].values.to_numpy(zero_copy_only=False)
+
+
+def _packed(batches):
+    """One row for each block: its documents' ids and sizes, its distinct words
+    with their counts, and all words as places among the distinct ones."""
+    names, made, held, size = ["block", "ids", "sizes", "words", "vocabulary", "counts"], 0, [], 0
+
+    def block():
+        table = pa.Table.from_batches(held).combine_chunks()
+        lists = table.column(1)
+        sizes = pa.concat_arrays([c.value_lengths() for c in lists.chunks]).fill_null(0)
+        coded = pa.concat_arrays([c.flatten() for c in lists.chunks]).dictionary_encode()
+        counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+        ids = pa.concat_arrays(table.column(0).chunks)
+        columns = [ids, sizes, coded.indices, coded.dictionary, pa.array(counts, pa.int64())]
+        number = (TaskContext.get().partitionId() << 32) + made
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(
+            pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns)], names)
+
+    for batch in batches:
+        upto = np.cumsum(batch.column(1).value_lengths().fill_null(0).to_numpy().astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = upto[at - 1] if at else 0
+            end = min(batch.num_rows, int(np.searchsorted(upto, before + BLOCK - size)) + 1)
+            held.append(batch.slice(at, end - at))
+            at, size = end, size + int(upto[end - 1] - before)
+            if size >= BLOCK:
+                yield block()
+                made, held, size = made + 1, [], 0
+                pa.default_memory_pool().release_unused()
+    if held:
+        yield block()
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,52 +239,78 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per row of `docs`: the id, `n_tokens`, `log_likelihood` (sum
     over all words, natural log) and `mean_log_likelihood` (0 without words). A
-    null or empty text has no words; repeated rows count as often as they occur
-    and score alike. Other columns are ignored.
+    null or empty text has no words; repeated rows count as often as they occur.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     words = F.filter(F.split(F.lower(text_col), r"\s+"), lambda w: w != "")
-    ids = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(IDS)).cast("int"))
-    rows = docs.select(F.col(id_col), ids.alias("_words"))
-    counted = rows.select(F.explode("_words").alias("id")).groupBy("id").count().collect()  # at most IDS rows
-    counts = np.zeros(IDS)
-    for r in counted:
-        counts[r["id"]] = r["count"]
-    vocabulary = spark.sparkContext.broadcast(frequency_classes(counts))
+    rows = docs.select(F.col(id_col), F.transform(words, lambda w: F.xxhash64(w)).alias("_words"))
+    id_type = rows.schema[0].dataType.simpleString()
+    blocks = saved(rows.mapInArrow(_packed, f"block long, ids array<{id_type}>, sizes array<int>, words array<int>, "
+                                            "vocabulary array<long>, counts array<long>"), "word-blocks")
+
+    held = blocks.select("block", F.posexplode(F.arrays_zip("vocabulary", "counts")).alias("at", "w")).select(
+        "block", "at", F.col("w.vocabulary").alias("word"), F.col("w.counts").alias("n"))
+    vocabulary = saved(held.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    # one row for each distinct count
+    before = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    groups = vocabulary.groupBy("n").agg(F.count("*").alias("words")).select(
+        "n", "words", F.coalesce(F.sum(F.col("n") * F.col("words")).over(before), F.lit(0)).alias("base"),
+        F.coalesce(F.sum("words").over(before), F.lit(0)).alias("rank"))
+    groups = saved(groups, "word-counts")
+    found = sorted((r["base"], r["n"], r["words"]) for r in groups.collect())
+    total = found[-1][0] + found[-1][1] * found[-1][2] if found else 1
+    bases, counts = (np.array([r[i] for r in found] or [i], np.int64) for i in (0, 1))
+    tree = spark.sparkContext.broadcast((bases, counts, total))
+    ranked = global_row_number(vocabulary, [F.desc("n"), "word"]).join(F.broadcast(groups), "n")
+    placed = ranked.select("word", (F.col("base") + (F.col("_rn") - 1 - F.col("rank")) * F.col("n")).alias("start"))
+    starts = saved(held.join(placed, "word").groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("at", "start"))).getField("start").alias("starts")), "block-words")
+    ready = blocks.select("block", "ids", "sizes", "words").join(starts, "block", "left")
+
+    def opened(batch, i):
+        if not batch.column("starts")[i].is_valid:
+            return None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        sizes = _numbers(batch.column("sizes"), i)
+        return (BlockNetwork(WordTree(*tree.value), _numbers(batch.column("starts"), i)),
+                _numbers(batch.column("words"), i), np.repeat(np.arange(len(sizes)), sizes))
+
+    values = [f"v{i}" for i in range(HIDDEN)]
 
     def train(batches):
-        network, seen = WindowNetwork(), 0
         for batch in batches:
-            flat, ends = _words(batch)
-            classes = vocabulary.value[0][flat]
-            around = contexts(classes, ends)
-            for at in range(0, len(flat), STEP):
-                network.learn(around[:, at:at + STEP], classes[at:at + STEP])
-            seen += len(flat)
-        if seen:
-            weights = pa.array([network.weights.astype(np.float64)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([weights, pa.array([seen], pa.int64())], ["weights", "seen"])
-
-    copies = rows.select("_words").mapInArrow(train, "weights array<double>, seen long")
-    averaged = copies.select("seen", F.posexplode("weights").alias("at", "w")).groupBy("at").agg(
-        (F.sum(F.col("w") * F.col("seen")) / F.sum("seen")).alias("w"))
-    averaged = sorted((r["at"], r["w"]) for r in saved(averaged, "window-network").collect())  # one row per weight
-    network = spark.sparkContext.broadcast(np.array([w for _, w in averaged]) if averaged else None)
-    id_type = rows.schema[0].dataType.simpleString()
+            for i in range(batch.num_rows):
+                network, flat, doc = opened(batch, i)
+                if network:
+                    for at in range(0, len(flat), STEP):
+                        network.step(flat, doc, at, min(at + STEP, len(flat)), rate=0.2)
+                    block = np.full(len(network.keys), batch.column("block")[i].as_py())
+                    columns = [block, network.keys, network.uses(flat), *network.vectors.T.copy()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "key", "uses", *values])
+
+    copies = saved(ready.drop("ids").mapInArrow(
+        train, "block long, key long, uses double, " + ", ".join(f"{v} float" for v in values)), "block-vectors")
+    vectors = copies.groupBy("key").agg(*((F.sum(F.col(v) * F.col("uses")) / F.sum("uses")).cast("float").alias(v) for v in values))
+    vectors = vectors.select("key", F.array(*values).alias("vector"))
+    needed = copies.select("block", "key").join(vectors, "key").groupBy("block").agg(
+        F.collect_list(F.struct("key", "vector")).alias("vectors"))
 
     def score(batches):
-        model, (classes_of, share) = WindowNetwork(network.value), vocabulary.value
         for batch in batches:
-            flat, ends = _words(batch)
-            classes, each = classes_of[flat], share[flat]
-            around = contexts(classes, ends)
-            for at in range(0, len(flat), STEP):
-                each[at:at + STEP] += model.log_probability(around[:, at:at + STEP], classes[at:at + STEP])
-            upto = np.concatenate([[0.0], np.cumsum(each)])
-            sizes = np.diff(ends, prepend=0)
-            total = upto[ends] - upto[ends - sizes]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(total), pa.array(total / np.maximum(sizes, 1))],
-                [id_col, "n_tokens", "log_likelihood", "mean_log_likelihood"])
-
-    return rows.mapInArrow(score, f"`{id_col}` {id_type}, n_tokens long, log_likelihood double, mean_log_likelihood double")
+            for i in range(batch.num_rows):
+                network, flat, doc = opened(batch, i)
+                each = np.zeros(len(flat))
+                if network:
+                    keys, vectors = batch.column("vectors")[i].values.flatten()
+                    network.load(keys.to_numpy(), vectors.flatten().to_numpy().reshape(-1, HIDDEN))
+                    for at in range(0, len(flat), STEP):
+                        upto = min(at + STEP, len(flat))
+                        each[at:upto] = network.step(flat, doc, at, upto)
+                sizes = _numbers(batch.column("sizes"), i).astype(np.int64)
+                total = np.bincount(doc, each, len(sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids")[i].values, pa.array(sizes), pa.array(total), pa.array(total / np.maximum(sizes, 1))],
+                    [id_col, "n_tokens", "log_likelihood", "mean_log_likelihood"])
+
+    return ready.join(needed, "block", "left").mapInArrow(
+        score, f"`{id_col}` {id_type}, n_tokens long, log_likelihood double, mean_log_likelihood double")

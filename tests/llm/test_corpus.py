@@ -178,6 +178,27 @@ def test_network_prefers_the_order_it_saw(spark):
     assert found[501].n_tokens == found[502].n_tokens == 0 and found[501].log_likelihood == 0
 
 
+def test_network_tells_words_of_equal_count_apart(spark):
+    # every document repeats one of 512 equally frequent words, so its neighbours give a word away
+    rows = [(i, " ".join([f"w{i % 512}"] * 200), "") for i in range(4096)]
+    mixed = [f"w{i}" for i in range(512)]
+    random.Random(1).shuffle(mixed)
+    docs = frame(spark, [*rows, (9000, " ".join(mixed), "")]).coalesce(1)
+    found = {r.doc_id: r.mean_log_likelihood for r in masked_lm.score_documents(docs).collect()}
+    # 64 classes leave eight words each: knowing the class alone gives no more than log(1/8) a word
+    assert np.mean([found[i] for i in range(512)]) > -np.log(8) and found[9000] < -np.log(512)
+
+
+def test_word_tree_gives_every_word_its_share():
+    counts = np.array([900, 70, 70, 9, 3, 3, 3, 1, 1])
+    starts = np.cumsum(counts) - counts
+    values, first = np.unique(-counts, return_index=True)
+    tree = masked_lm.WordTree(starts[first], -values, int(counts.sum()))
+    classes, _, share, (word, _, right, odds) = tree.paths(starts)
+    turns = np.bincount(word, -np.logaddexp(0, np.where(right == 1, -odds, odds)), len(counts))
+    assert np.exp(tree.class_odds[classes] + share + turns) == pytest.approx(counts / counts.sum(), rel=1e-5)
+
+
 @pytest.mark.parametrize("operator", [jaccard_components, one_per_group, scan_licenses, drop_recurring_lines, scan_secrets,
                                       mix_sources, masked_lm.score_documents])
 def test_empty_tables_give_empty_results(spark, operator):
