@@ -2,9 +2,9 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question that
 was only given new values keeps its template. Windows of template words are
-hashed and joined with the benchmark's windows. A match then has to be
-consistent in its slots: wherever the item repeats a value, the document must
-repeat one too. Exact copies pass that test by themselves.
+hashed and joined with the benchmark's windows. Each occurrence of an item then
+has to be consistent in its slots: wherever the item repeats a value, the document
+must repeat one too. Windows that are copied with their values need no such test.
 """
 
 from __future__ import annotations
@@ -62,10 +62,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, coverage:
     """Documents that hold benchmark items, possibly with other numbers, names or units.
 
     An item is found in a document if at least `coverage` of its windows occur
-    there and its slots map to the document's values one to one. Items are
+    there, as they are or in an occurrence that gives each value of the item one
+    value. Windows of placeholders alone only count beside others. Items are
     indexed at every second window. Returns one row per document and item: the
     id, `text_hash` (xxhash64 of the text), `item_id`, `coverage` and
-    `new_values`, whether any value differs. Null and empty texts match nothing,
+    `new_values`, whether any window occurs with other values only. Null and empty texts match nothing,
     nor do items of fewer than `width` words; repeated rows give one result;
     null ids are kept apart by their text. Other columns are ignored.
     """
@@ -73,20 +74,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, coverage:
     items = items.select("item_id", F.explode(template_windows(template_tokens(F.col("_t")), width)).alias("w"))
     items = saved(items.where("w.at % 2 = 0").select("item_id", "w.at", "w.hash", F.col("w.slots").alias("item_slots")),
                   "benchmark-windows")
-    totals = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    totals = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     windows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("text_hash"),
                           F.explode(template_windows(template_tokens(F.col(text_col)), width)).alias("w"))
-    windows = windows.select("_id", "text_hash", "w.hash", "w.slots")
+    windows = windows.select("_id", "text_hash", F.col("w.at").alias("doc_at"), "w.hash", "w.slots")
     hits = windows.join(small(items), "hash")
+    # windows of one occurrence are as far apart in the document as in the item
+    place = ["_id", "text_hash", "item_id"]
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
-    found = hits.groupBy("_id", "text_hash", "item_id").agg(
-        F.countDistinct("hash").alias("matched"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
-    one_to_one = (F.size(F.array_distinct(F.col("values.item"))) == F.size("values")) & (
-        F.size(F.array_distinct(F.col("values.doc"))) == F.size("values"))
+    found = hits.groupBy(*place, (F.col("doc_at") - F.col("at")).alias("shift")).agg(
+        F.collect_set(F.struct("at", "doc_at", (F.col("item_slots") == F.col("slots")).alias("exact"))).alias("held"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"), F.max(F.size("slots") < width).alias("worded"))
+    consistent = F.col("worded") & (F.size(F.array_distinct(F.col("values.item"))) == F.size("values"))
+    found = found.select(*place, F.explode(F.filter("held", lambda w: w["exact"] | consistent)).alias("w"))
+    # a window of the document stands for one of the item, also where the item resembles itself
+    found = found.groupBy(*place).agg(
+        F.least(F.countDistinct("w.at"), F.countDistinct("w.doc_at")).alias("matched"), F.countDistinct("w.at").alias("all"),
+        F.countDistinct(F.when(F.col("w.exact"), F.col("w.at"))).alias("exact"))
     share = F.col("matched") / F.col("windows")
-    return found.join(small(totals), "item_id").where((share >= coverage) & one_to_one).select(
-        F.col("_id").alias(id_col), "text_hash", "item_id", share.alias("coverage"),
-        F.exists("values", lambda v: v["item"] != v["doc"]).alias("new_values"))
+    return found.join(small(totals), "item_id").where(share >= coverage).select(
+        F.col("_id").alias(id_col), "text_hash", "item_id", share.alias("coverage"), (F.col("exact") < F.col("all")).alias("new_values"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:

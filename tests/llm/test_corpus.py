@@ -106,6 +106,17 @@ def test_leaks_with_other_values_and_inconsistent_slots(spark):
     assert {r.doc_id for r in without_leaks(frame(spark, rows), bench).collect()} == {3, 4, 5, 6}
 
 
+def test_leaks_are_checked_by_occurrence(spark):
+    numbers = "add up the numbers 3 14 15 92 65 35 89 79 32 38 46 and write the sum below"
+    sale = "the shop sold 3 red pens and then 5 blue pens to a class that needed them"
+    other, equal = sale.replace("3", "8").replace("5", "9"), sale.replace("3", "4").replace("5", "4")
+    rows = [(1, numbers, ""), (2, f"{sale}. {prose(1)}. {other}", ""), (3, f"{other}. {prose(2)}. {equal}", ""), (4, equal, ""),
+            (5, " ".join(map(str, range(100, 140))), "")]
+    bench = spark.createDataFrame([(1, numbers), (2, sale)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.new_values) for r in find_leaks(frame(spark, rows), bench).collect()}
+    assert found == {(1, 1, False), (2, 2, False), (3, 2, True), (4, 2, True)}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "Released under the MIT  License.\nmit-license", ""), (2, "Under CC BY-NC 4.0, licensed", ""), (3, None, ""), (4, "", ""),
             (5, "version 2.0 of the Mozilla Public License", ""), (6, "summit license", "")]
