@@ -141,9 +141,10 @@ def _blocks(values: Column, value_map: Column, n_cells: Column) -> Column:
 
     def reach(entries: Column) -> Column:
         def block(e: Column, i: Column) -> Column:
-            end = F.coalesce(F.get(entries, i + 1)["p"], n_cells)
+            # a filter on codes may be evaluated before any other, so no block may hold a position below 0
+            first, end = F.greatest(e["p"], zero), F.coalesce(F.get(entries, i + 1)["p"], n_cells)
             # of a repeated key, only the last entry has a block
-            return F.when(end > e["p"], cut(e["p"], end, lambda at: F.when(at == e["p"], F.array(e["v"])))).otherwise(F.array())
+            return F.when(end > first, cut(first, end, lambda at: F.when(at == e["p"], F.array(e["v"])))).otherwise(F.array())
         return F.flatten(F.transform(entries, block))
 
     keyed = F.transform(F.array(F.concat(before, placed)), reach)

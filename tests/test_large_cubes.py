@@ -42,3 +42,10 @@ def test_sparse_cube_with_a_huge_size(spark):
 def test_object_without_values_still_has_cells(spark):
     found = decoded(spark, cube(2, {})).select("position", "value").collect()
     assert [tuple(r) for r in found] == [(i, None) for i in range(4)]
+
+
+@pytest.mark.parametrize("value", [{"3": 7}, {"0": 1, "3": 7}, [1, None, None, 7]])
+def test_cells_selected_by_code(spark, value):
+    codes = F.transform("coords", lambda c: c["code"])
+    found = decoded(spark, cube(2, value)).where(codes == F.array(F.lit("a1"), F.lit("b1"))).select("position", "value")
+    assert [tuple(r) for r in found.collect()] == [(3, 7.0)]
