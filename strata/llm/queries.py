@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.collocations import mine_collocations
 from strata.llm.common import corpus_table
 from strata.llm.decontaminate import find_leaks
 from strata.llm.jaccard import jaccard_components
@@ -89,3 +90,8 @@ def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return drop_recurring_lines(corpus_table(spark, data_dir)).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 word pairs and triples of each language that stand together most exclusively."""
+    return mine_collocations(corpus_table(spark, data_dir), least=10, top=2000)
