@@ -3,6 +3,8 @@ to a whole table of a data set. Functions take (spark, data_dir)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from strata.llm.mixing import mix_sources
 from strata.llm.quality import score_quality
 from strata.llm.secrets import scan_secrets
 from strata.llm.sharding import assign_shards
+from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -95,3 +98,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 word pairs and triples of each language that stand together most exclusively."""
     return mine_collocations(corpus_table(spark, data_dir), least=10, top=2000)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Tokens of every document, by a tokenizer file in the folder that TOKENIZER_DIR names."""
+    counted = count_tokens(corpus_table(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), budget=512)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "n_fitting")
