@@ -10,95 +10,135 @@ how many tokens any cut of it has, and which cut fits a budget, without encoding
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-KEPT = 400_000  # words, and pairs of tokens, whose results a task keeps
-# how byte-level tokenizers split a text into words
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SPACES = regex.compile(r"\s{2,}(?=\S)")
+KEPT = 500_000  # words, and pairs of tokens, whose results a task keeps
 SHORTENED = ("'re", "'ve", "'ll")
 
 
-class PrefixCounts:
-    """Exact token counts of the prefixes of texts, as the tokenizer in `file` gives them."""
+class Words:
+    """Splits texts into the words that a byte-level tokenizer encodes one by one.
 
-    def __init__(self, file: str):
-        tokenizer = Tokenizer.from_file(file)
-        self._model, self._split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
-        if self._split("a b") != [("a", (0, 1)), ("Ġb", (1, 3))]:
-            raise ValueError(f"{file} is not a byte-level tokenizer")
-        self._vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    Characters are sorted into letters, digits, blanks and others as they appear,
+    by asking the tokenizer: its version of Unicode may differ from Python's.
+    """
+
+    def __init__(self, split):
+        self._split = split
+        self._letters, self._digits, self._blanks, self._others = "a", "1", " ", "!"
+        self._known: set[str] = set()
+        self._learn(set())
+
+    def _learn(self, characters: set[str]) -> None:
+        for c in characters:
+            if len(self._split(f"a{c}a")) == 1:
+                self._letters += c
+            elif len(self._split(f"1{c}1")) == 1:
+                self._digits += c
+            elif len(self._split(f"!{c}!")) > 1:
+                self._blanks += c
+        self._known |= characters
+        a, n, s = self._letters, self._digits, self._blanks
+        self._word = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{a}]+| ?[{n}]+| ?[^{s}{a}{n}]+|[{s}]+(?![^{s}])|[{s}]+")
+        self._run = re.compile(f"[{s}][{s}]+(?=[^{s}])")
+
+    def of(self, text: str) -> list[str]:
+        if not self._known.issuperset(text):
+            self._learn(set(text) - self._known)
+        return self._word.findall(text)
+
+    def runs(self, text: str) -> Iterator[re.Match]:
+        """Two or more blanks before a word, in a text that was split before."""
+        return self._run.finditer(text) if text else iter(())
+
+
+class WordSteps(dict):
+    """For each word, how the number of tokens changes from one code point to the next."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model, split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._vocabulary = frozenset(tokenizer.get_vocab(with_added_tokens=False))
         self._longest = max(map(len, self._vocabulary))
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self._apart: dict[tuple[str, str], bool] = {}
-        self._steps: dict[str, bytes] = {}
-        self._checked: set[str] = set()
-        self._disputed: set[str] = set()
-
-    def _stay_apart(self, before: str, token: str) -> bool:
-        known = self._apart.get((before, token))
-        if known is None:
-            if len(self._apart) >= KEPT:
-                self._apart.clear()
-            known = [t.value for t in self._model.tokenize(before + token)] == [t for t in (before, token) if t]
-            self._apart[before, token] = known
-        return known
-
-    def _word_counts(self, word: str) -> list[int]:
+        # the character that stands for each byte in the vocabulary, from texts that hold all bytes there are in UTF-8
+        samples = map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)])
+        self._coded = {byte: part for c in samples for byte, part in zip(c.encode(), "".join(p for p, _ in split(c)))}
+
+    def _last_token(self, coded: str, last: list[str], end: int) -> tuple[int, str]:
+        """Where the last token of the first `end` bytes starts, and the token."""
+        for start in range(max(0, end - self._longest), end):
+            token = coded[start:end]
+            if token in self._vocabulary:
+                pair = last[start], token
+                if pair not in self._apart:
+                    if len(self._apart) >= KEPT:
+                        self._apart.clear()
+                    self._apart[pair] = [t.value for t in self._model.tokenize("".join(pair))] == [t for t in pair if t]
+                if self._apart[pair]:
+                    return start, token
+        raise ValueError(f"the vocabulary lacks {coded[end - 1]!r}")
+
+    def counts(self, word: str) -> list[int]:
         """Tokens of the first 0, 1, 2, ... code points of one word."""
         if word in SHORTENED:  # only whole ones are words of their own
-            return [0, 1, 2, self._word_counts(word + " ")[3]]
-        coded = "".join(part for part, _ in self._split(word))
-        counts, last = [0], [""]
+            return [0, 1, 2, self._counts(word)[-1]]
+        counts = self._counts(word)
+        return counts if word.isascii() else [counts[at] for at in accumulate((len(c.encode()) for c in word), initial=0)]
+
+    def _counts(self, word: str) -> list[int]:
+        coded, apart = word.encode().decode("latin-1").translate(self._coded), self._apart
+        counts, last, start = [0], [""], 0
         for end in range(1, len(coded) + 1):
-            for start in range(max(0, end - self._longest), end):
-                token = coded[start:end]
-                if token in self._vocabulary and self._stay_apart(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-        if word.isascii():
-            return counts
-        return [counts[at] for at in accumulate((len(c.encode()) for c in word), initial=0)]
-
-    def _word_steps(self, word: str) -> bytes:
-        steps = self._steps.get(word)
-        if steps is None:
-            if len(self._steps) >= KEPT:
-                self._steps.clear()
-            steps = self._steps[word] = array("h", (b - a for a, b in pairwise(self._word_counts(word)))).tobytes()
+            # most often the last token grows, or a byte starts a new one
+            token = coded[start:end]
+            if not apart.get((last[start], token)):
+                token = coded[end - 1]
+                if apart.get((last[end - 1], token)):
+                    start = end - 1
+                else:
+                    start, token = self._last_token(coded, last, end)
+            counts.append(counts[start] + 1)
+            last.append(token)
+        return counts
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KEPT:
+            self.clear()
+        counts = self.counts(word)
+        steps = self[word] = array("h", map(int.__sub__, counts[1:], counts)).tobytes()
         return steps
 
-    def _words(self, text: str) -> list[str]:
-        """The words of `text`. The tokenizer may know other letters than `regex` does
-        (newer or older ones); it splits the texts that hold such characters itself."""
-        for c in set(text) - self._checked:
-            self._checked.add(c)
-            if any([s[a:b] for _, (a, b) in self._split(s)] != WORD.findall(s) for s in (f"a{c}a", f"!{c}1")):
-                self._disputed.add(c)
-        if self._disputed and not self._disputed.isdisjoint(text):
-            return [text[a:b] for _, (a, b) in self._split(text)]
-        return WORD.findall(text)
+
+class PrefixCounts:
+    """Exact token counts of the prefixes of texts, as the tokenizer in `file` gives them."""
+
+    def __init__(self, file: str):
+        tokenizer = Tokenizer.from_file(file)
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        if split("a b") != [("a", (0, 1)), ("Ġb", (1, 3))]:
+            raise ValueError(f"{file} is not a byte-level tokenizer")
+        self._words, self._steps = Words(split), WordSteps(tokenizer)
+        special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
 
     def _plain(self, text: str) -> np.ndarray:
-        steps = np.frombuffer(b"".join(map(self._word_steps, self._words(text))), np.int16)
-        counts = np.cumsum(steps, dtype=np.int64)
-        for blank in SPACES.finditer(text):  # the last blank belongs to the next word, unless the prefix ends there
-            a, b = blank.span()
-            counts[b - 1] = (counts[a - 1] if a else 0) + self._word_counts(blank[0])[-1]
+        steps = b"".join(map(self._steps.__getitem__, self._words.of(text)))
+        counts = np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int64)
+        for run in self._words.runs(text):  # the last blank belongs to the next word, unless the prefix ends there
+            a, b = run.span()
+            counts[b - 1] = (counts[a - 1] if a else 0) + self._steps.counts(run[0])[-1]
         return counts
 
     def of(self, text: str) -> np.ndarray:
