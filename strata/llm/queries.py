@@ -21,6 +21,7 @@ from strata.llm.secrets import scan_secrets
 from strata.llm.sharding import assign_shards
 from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import score_toxicity, train_toxicity
+from strata.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,15 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_
     """Tokens of every document, by a tokenizer file in the folder that TOKENIZER_DIR names."""
     counted = count_tokens(corpus_table(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), budget=512)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "n_fitting")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, most=32)
+    error = identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(e / model.variance)) for e in model.eigenvalues])
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       F.col("value").alias("whitened"), F.get(explained, F.col("at")).cast("double").alias("explained"),
+                       F.lit(error).alias("identity_error"))
