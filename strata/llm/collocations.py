@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import saved
 
-HELD = 1 << 25  # bytes of text that a task holds before it counts their windows
+HELD = 12 << 20  # bytes of text that a task holds before it counts their windows
 SCALE = 1_000_000  # scores are whole millionths
 SALTS = 64
 STOP = b"."
@@ -39,7 +39,8 @@ def windows_of(text: bytes, lang: str) -> pa.RecordBatch:
     w2 = np.append(w1[1:], stop)
     w3 = np.where(w2 == stop, stop, np.append(w2[1:], stop))
     counts = pa.table({"w1": w1, "w2": w2, "w3": w3}).filter(pa.array(w1 != stop)).group_by(["w1", "w2", "w3"], use_threads=False)
-    counts = counts.aggregate([([], "count_all")]).combine_chunks()
+    # neighbours that begin alike take far less room when Spark compresses them
+    counts = counts.aggregate([([], "count_all")]).sort_by([("w1", "ascending"), ("w2", "ascending")]).combine_chunks()
     names = pc.if_else(pc.equal(words.dictionary, STOP.decode()), "", words.dictionary)
     w1, w2, w3 = (names.take(counts[w].combine_chunks()).cast(pa.string()) for w in ("w1", "w2", "w3"))
     columns = [pa.repeat(lang, len(counts)), pc.binary_join_element_wise(w1, w2, " "), w3, counts["count_all"].combine_chunks()]
