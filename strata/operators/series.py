@@ -36,6 +36,12 @@ def first_value(value: str, entity="country_code", period: str = "year") -> Colu
     return F.first(F.col(value), ignorenulls=False).over(w)
 
 
+def filled_forward(value: str, entity="country_code", period: str = "year") -> Column:
+    """The value, or the series' last earlier one that is not null."""
+    w = series_window(entity, period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(F.col(value), ignorenulls=True).over(w)
+
+
 def growth_pct(value: str, entity="country_code", period: str = "year", digits: int | None = 2) -> Column:
     """(v - prev) / prev * 100 against the previous row, rounded half up.
 
