@@ -117,6 +117,14 @@ def test_leaks_are_checked_by_occurrence(spark):
     assert found == {(1, 1, False), (2, 2, False), (3, 2, True), (4, 2, True)}
 
 
+def test_short_questions_leak_with_their_own_values(spark):
+    question = "What is the capital of France?"
+    rows = [(1, f"{prose(1)}. {question} {prose(2)}", ""), (2, f"{prose(1)}. {question.replace('France', 'Spain')}", ""), (3, question, ""),
+            (4, "What is the capital", ""), (5, "Oh yes", "")]
+    bench = spark.createDataFrame([(1, question), (2, "Oh yes")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, rows), bench).collect()} == {(1, 1), (3, 1)}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "Released under the MIT  License.\nmit-license", ""), (2, "Under CC BY-NC 4.0, licensed", ""), (3, None, ""), (4, "", ""),
             (5, "version 2.0 of the Mozilla Public License", ""), (6, "summit license", "")]
