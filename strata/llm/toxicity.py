@@ -130,9 +130,10 @@ class ToxicityModel:
 
     def fit(self, texts: list[str], toxic: list[int]) -> ToxicityModel:
         toxic = np.array(toxic, dtype=int)
-        docs = [[w.lower() for w in WORD.findall(t)] for t in texts]
+        known: dict[str, str] = {}  # each word is held once, however often it occurs
+        docs = [[known.setdefault(w, w) for w in map(str.lower, WORD.findall(t))] for t in texts]
         if not toxic.any() or toxic.all() or not any(docs):
-            self.scale = np.array([np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)), 0.0, 0.0])
+            self.scale = np.array([np.log(0.5 / ((toxic == 0).sum() + 1.5)), 0.0, 0.0])
             return self
         chosen = derived_labels(docs, toxic)
         kept = [i for i, d in enumerate(docs) if d]
@@ -214,13 +215,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 4_000, ma
     """Fit on at most `max_docs` labelled documents, picked by a hash of their
     id, of at most `max_chars` characters each (so the training text is bounded).
     Null labels and texts are left out; of equal texts one is used. Without
-    labels of both kinds the model scores every text alike."""
+    labels of both kinds nothing tells toxic texts apart, and all score alike, below 0.5."""
     picked = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic")).orderBy(
         F.xxhash64("_id"), "_id", "_toxic").limit(max_docs)
     rows = docs.where(F.length("text") <= max_chars).join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
     found = rows.select("_id", "_toxic", F.col("text").alias("_text")).toPandas()
     found = found.sort_values(["_id", "_toxic", "_text"]).drop_duplicates("_text")
-    return ToxicityModel().fit(found["_text"].tolist(), found["_toxic"].tolist())
+    texts, toxic = found["_text"].tolist(), found["_toxic"].tolist()
+    del found
+    return ToxicityModel().fit(texts, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = False) -> DataFrame:

@@ -222,3 +222,9 @@ def test_word_tree_gives_every_word_its_share():
                                       mix_sources, masked_lm.score_documents])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("toxic", [[], [0, 0], [1, 1]])
+def test_no_text_is_toxic_without_both_kinds_of_labels(toxic):
+    scores, spans = ToxicityModel().fit(["some words", "and others"][:len(toxic)], toxic).score(["some words", "", None])
+    assert max(scores) < 0.5 and spans == [[], [], []]
