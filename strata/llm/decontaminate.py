@@ -53,14 +53,15 @@ def template_tokens(text: Column) -> Column:
 
 
 def _windows(tokens: Column, widths: Sequence[int], made) -> Column:
-    """`made(hashes, tokens, at, width)` for every window of template words of each of `widths`.
+    """`made(hashes, slots, at, width)` for every window of template words of each of `widths`.
     Lambda parameters hold what is used repeatedly, since Spark would work it out each time."""
-    def of_width(h: Column, t: Column, width: int) -> Column:
-        return F.when(F.size(h) >= width, F.transform(F.sequence(F.lit(0), F.size(h) - width), lambda at: made(h, t, at, width))).otherwise(F.array())
+    def of_width(b: Column, width: int) -> Column:
+        at = F.transform(F.sequence(F.lit(0), F.size(b["h"]) - width), lambda at: made(b["h"], b["s"], at, width))
+        return F.when(F.size(b["h"]) >= width, at).otherwise(F.array())
 
     def within(t: Column) -> Column:
-        hashes = F.transform(t, lambda token: F.xxhash64(token["word"]))
-        return F.transform(F.array(hashes), lambda h: F.concat(*(of_width(h, t, n) for n in widths)))[0]
+        both = F.struct(F.transform(t, lambda token: F.xxhash64(token["word"])).alias("h"), t.getField("slot").alias("s"))
+        return F.transform(F.array(both), lambda b: F.concat(*(of_width(b, n) for n in widths)))[0]
 
     return F.transform(F.array(tokens), within)[0]
 
@@ -71,9 +72,9 @@ def _hash(hashes: Column, at: Column, width: int) -> Column:
 
 def template_windows(tokens: Column, widths: Sequence[int]) -> Column:
     """Every window of template words of each of `widths`: `at`, `width`, `hash`, and the `slots` in it."""
-    return _windows(tokens, widths, lambda h, t, at, width: F.struct(
+    return _windows(tokens, widths, lambda h, s, at, width: F.struct(
         at.alias("at"), F.lit(width).alias("width"), _hash(h, at, width).alias("hash"),
-        F.filter(F.slice(t.getField("slot"), at + 1, width), lambda x: x.isNotNull()).alias("slots")))
+        F.filter(F.slice(s, at + 1, width), lambda x: x.isNotNull()).alias("slots")))
 
 
 def suspects(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
