@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import adhoc, analytics, landing, panels, profiling, statistics, studies, vintages, warehouse
+from strata.plans import adhoc, analytics, dashboard, landing, panels, profiling, statistics, studies, vintages, warehouse
 from strata.session import local_session
 from strata.streaming import ingest
 
-MODULES = (analytics, statistics, studies, vintages, profiling, landing, panels, warehouse, adhoc, ingest)
+MODULES = (analytics, dashboard, statistics, studies, vintages, profiling, landing, panels, warehouse, adhoc, ingest)
 
 
 def _session(local: bool) -> SparkSession:

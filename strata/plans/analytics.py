@@ -75,7 +75,7 @@ def shock_vs_baseline(spark: SparkSession, data_dir: str, start: int = 2019, end
     )
 
 
-def _latest_year_rows(f: DataFrame) -> DataFrame:
+def latest_year_rows(f: DataFrame) -> DataFrame:
     """Rows of the greatest year in `f`, one year for all areas.
 
     The maximum is a one-row aggregate, broadcast into an equi-join on year.
@@ -88,7 +88,7 @@ def latest_composition(spark: SparkSession, data_dir: str, total: str = TOTAL) -
     """Industry shares in the latest year overall (found with the total row
     included), without the total row, largest share first per area."""
     f = industry_star(Tables(spark, data_dir), "employment", measures=["employment_pct"])
-    rows = _latest_year_rows(f).where(F.col("industry") != F.lit(total))
+    rows = latest_year_rows(f).where(F.col("industry") != F.lit(total))
     return rows.select(
         "country_code", "country_name", "industry",
         F.col("employment_pct").cast(D).alias("employment_pct"),
@@ -258,7 +258,7 @@ def latest_wages(spark: SparkSession, data_dir: str, start_year: int = 2010, end
     t = Tables(spark, data_dir)
     facts = t.wage_facts.where(F.col("year").between(start_year, end_year))
     f = star(facts, "wage", t.countries, t.industries).where(F.col("industry") != F.lit(total))
-    rows = _latest_year_rows(f)
+    rows = latest_year_rows(f)
     return rows.select(
         "country_code", "country_name", "industry", "year",
         F.col("wage_annual_usd_ppp").cast(D).alias("wage_annual_usd_ppp"),

@@ -151,3 +151,55 @@ def wage_convergence(spark: SparkSession, data_dir: str, level: float = 0.05) ->
     fit = fit.withColumn("p_value", p)
     return fit.select("industry_id", "industry", "n_areas", "beta", "std_error", "p_value",
                       F.when(F.col("p_value").isNotNull(), (F.col("beta") < 0) & (F.col("p_value") < level)).alias("converges"))
+
+
+def recession_signals(spark: SparkSession, data_dir: str, least: str = "0.5") -> DataFrame:
+    """Each area's downturns: runs of months whose three-month mean unemployment stands
+    `least` points or more above its lowest value of the twelve months before.
+
+    A month needs rates in itself and the 14 months before. Means are compared as sums
+    of three rates, exactly. Windows hold one area's months.
+    """
+    t = Tables(spark, data_dir)
+    f = t.unemployment_facts.where(F.col("month").between(1, 12) & (F.col("age_group") == "total"))
+    f = star(f, "unemployment", t.countries, measures=["unemployment_rate"]).where(F.col("unemployment_rate").isNotNull())
+    f = f.select("country_code", (F.col("year") * 12 + F.col("month") - 1).alias("at"), F.col("unemployment_rate").alias("rate"))
+    months = series_window(period="at")
+    three, year_before = months.rangeBetween(-2, 0), months.rangeBetween(-12, -1)
+    f = f.withColumn("level", F.when(F.count("rate").over(three) == 3, F.sum("rate").over(three)))
+    f = f.withColumn("rise", F.when(F.count("level").over(year_before) == 12, F.col("level") - F.min("level").over(year_before)))
+    on = f.where(F.col("rise") >= 3 * F.lit(least).cast("decimal(5,2)"))
+    # within a run of months, the month and its place among all months rise together
+    runs = on.withColumn("run", F.col("at") - F.row_number().over(months)).groupBy("country_code", "run").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.struct("rise", (-F.col("at")).alias("back"))).alias("peak"))
+
+    def first_day(at: Column) -> Column:
+        return F.make_date(F.floor(at / 12).cast("int"), (at % 12 + 1).cast("int"), F.lit(1))
+
+    return runs.select("country_code", first_day(F.col("first")).alias("start_month"), first_day(F.col("last")).alias("end_month"),
+                       first_day(-F.col("peak.back")).alias("peak_month"), (F.col("peak.rise").cast(D) / 3).alias("peak_rise"))
+
+
+def shift_share(spark: SparkSession, data_dir: str, start_year: int = 2010, end_year: int = 2024, total: str = "Total") -> DataFrame:
+    """Each area's change in employment per industry between two years, split into the
+    growth of all, the industry's growth beyond that, and what is left: the local effect.
+
+    All sums run over the pairs of area and industry that have a count in both years.
+    """
+    t = Tables(spark, data_dir)
+    f = t.employment_facts.where(F.col("year").isin(start_year, end_year))
+    f = star(f, "employment", t.countries, t.industries, measures=["employment_count"]).where(F.col("industry") != total)
+
+    def count_in(year: int) -> Column:
+        return F.max(F.when(F.col("year") == year, F.col("employment_count")))
+
+    pairs = f.groupBy("country_code", "industry_id", "industry").agg(count_in(start_year).alias("start_count"), count_in(end_year).alias("end_count"))
+    pairs = pairs.where(F.col("start_count").isNotNull() & F.col("end_count").isNotNull())
+    sums = pairs.groupBy("industry_id").agg(F.sum("start_count").alias("_si"), F.sum("end_count").alias("_ei"))
+    everything = Window.partitionBy()  # one row per industry
+    sums = sums.select("industry_id", "_si", "_ei", F.sum("_si").over(everything).alias("_s"), F.sum("_ei").over(everything).alias("_e"))
+    start, end = F.col("start_count"), F.col("end_count")
+    growth, own = (F.try_divide(F.col(e) - F.col(s), F.col(s)) for s, e in (("_s", "_e"), ("_si", "_ei")))
+    effects = {"growth_effect": start * growth, "mix_effect": start * (own - growth), "local_effect": end - start * (1 + own)}
+    return pairs.join(F.broadcast(sums), "industry_id").select(
+        "country_code", "industry_id", "industry", "start_count", "end_count", *(F.round(v, 2).alias(n) for n, v in effects.items()))

@@ -42,14 +42,12 @@ CELL_COLUMNS = ["country_code", "table_code", "cell", "value", "doc_id", "fetche
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
                    files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in `folder` (optionally only
-    names matching `pattern`), under a declared schema."""
+    """A stream of the Parquet files landing in `folder` (optionally only in
+    files or folders of it that match `pattern`), under a declared schema."""
     r = spark.readStream.schema(schema)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{pattern}" if pattern else folder)
 
 
 def month_candidates(docs: DataFrame) -> DataFrame:
@@ -154,8 +152,15 @@ def _run(spark: SparkSession, docs: DataFrame, reasons: Callable[[DataFrame], Da
           .option("checkpointLocation", f"{state_dir}/checkpoints/current"))
     if available_now:
         q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    for q in (q1.start(), q2.start()):
-        q.awaitTermination()
+    running = []
+    try:
+        for writer in (q1, q2):
+            running.append(writer.start())
+        for q in running:
+            q.awaitTermination()
+    finally:
+        for q in running:  # if one failed, the other one must not go on
+            q.stop()
 
 
 def ingest_series(spark: SparkSession, landing: str, state_dir: str, pattern: str | None = None,

@@ -202,7 +202,36 @@ def test_an_unreadable_landing_table_stops_no_other(spark, mini, tmp_path):
     assert found == {"unemployment": False, "wage": True, "employment": True}
     with pytest.raises(RuntimeError, match="series_docs"):
         warehouse.refresh_and_load(spark, broken, str(tmp_path / "out2"))
-    assert versions.current(spark, str(tmp_path / "out2"), "warehouse") is None
+    assert all(versions.current(spark, str(tmp_path / "out2"), name) is None for name in ("warehouse", *warehouse.FACT_TABLE.values()))
+
+
+def test_unemployment_detail_covers_its_own_keys(spark, tmp_path):
+    docs = [(10, "HV", F2, F2, bundle([
+        ("R1", [(2023, "M01", "4.0"), (2023, "M02", "-")]), ("R2", [(2023, "M01", "4.01")]),
+        ("Y1", [(2015, "M01", "0.1"), (2015, "M02", "0.1"), (2015, "M03", "0.1"), (2015, "M04", "0.2")])]))]
+    catalog = [("R1", "HV", "unemployment_rate", "x"), ("R2", "HV", "unemployment_rate", "x"), ("Y1", "NO", "youth_unemployment_rate", "x")]
+    old = [(1, "HV", 2023, 1, dec(9), "total", "AG-HV", F1), (2, "HV", 2023, 1, dec(8), "total", "AG-HV", F2),
+           (3, "HV", 2023, None, dec(7), "total", "AG-HV", F1), (4, "HV", 2023, None, dec(7), "total", "AG-HV", F1),
+           (5, "NO", 2015, None, dec(9.5), "15-24", "AG-NO", F1), (6, "XX", 2015, 3, dec(1), "25-54", "x", F1)]
+    d = write_dataset(tmp_path / "d", cube_docs=[(4, "NO", "UNEMP", F2, F2, unemp_doc())], series_docs=docs, series_catalog=catalog,
+                      countries=countries("HV", "NO"), unemployment_facts=old)
+    out = str(tmp_path / "out")
+    found = {tuple(r)[:4]: r.unemployment_rate for r in warehouse.unemployment_detail_load(spark, d, out).collect()}
+    assert found == {("HV", 2023, 1, "total"): dec("4.01"), ("HV", 2023, 2, "total"): None, ("NO", 2015, None, "15-24"): dec(9.5),
+                     ("NO", 2015, 1, "15-24"): dec(0.1), ("NO", 2015, 2, "15-24"): dec(0.1), ("NO", 2015, 3, "15-24"): dec(0.1),
+                     ("NO", 2015, 4, "15-24"): dec(0.2)}
+
+    def merged():
+        rows = spark.read.parquet(versions.current(spark, out, "unemployment_facts")).collect()
+        return sorted((tuple(r.asDict()[c] for c in ("id", "country_code", "year", "month", "unemployment_rate", "loaded_at")) for r in rows), key=repr)
+
+    first = merged()
+    assert len(first) == 10 and len({r[0] for r in first}) == 10  # 3, 4 and 6 as they were, and one row for each of the seven keys
+    assert {r[0] for r in first} >= {3, 4, 5, 6} and not {r[0] for r in first} & {1, 2}
+    warehouse.unemployment_detail_load(spark, d, out)
+    assert merged() == first
+    retained = {(r.fact, r.action): r.n_rows for r in warehouse.star_load(spark, d, out).collect()}[("unemployment", "retained")]
+    assert retained == 9 - 1  # the annual rate of HV is computed anew
 
 
 def test_panel_rows_that_share_a_warehouse_key(spark):

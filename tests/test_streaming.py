@@ -50,3 +50,14 @@ def test_only_a_missing_log_means_no_table(spark, tmp_path):
     (tmp_path / versions.LOG / "part-0.parquet").write_bytes(b"made up, not Parquet")
     with pytest.raises(Exception):
         ingest.VersionedTable(spark, str(tmp_path), ["k"], ["k"]).read()
+
+
+@pytest.mark.parametrize("kind", ["series", "cube"])
+def test_streams_read_tables_that_are_folders(spark, data_root, tmp_path, kind):
+    odd, table = f"{data_root}/odd", f"{kind}_docs"
+    spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    (tmp_path / "other.parquet").write_bytes(b"made up, not Parquet")
+    run, batch = ((ingest.series_stream_ingest, landing.monthly_observations) if kind == "series"
+                  else (ingest.cube_stream_ingest, landing.latest_cube_cells))
+    found, want = run(spark, str(tmp_path), str(tmp_path / "state")), batch(spark, odd)
+    assert want.count() > 0 and found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
