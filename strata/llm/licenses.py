@@ -1,7 +1,7 @@
-"""License scans: phrases, and an exact set-similarity join of lines with notices.
+"""License scans: phrases, and an exact set-similarity join of blocks of lines with notices.
 
-A line matches a notice if it holds at least a given share of the notice's
-words. Words are put in one global order, rarest in the corpus first. Two sets
+A block is a line with the next ones, since notices are often wrapped. It matches a
+notice if it holds at least a given share of the notice's words. Words are put in one global order, rarest in the corpus first. Two sets
 with the needed overlap then share a word among the first few of each (prefix
 filter), the line must be long enough (length filter), and enough words must
 follow the shared one (positional filter). What passes is counted exactly.
@@ -9,6 +9,7 @@ follow the shared one (positional filter). What passes is counted exactly.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from math import ceil
 from operator import and_
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import saved
 
+BLOCK = 3  # lines
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # phrases that name a license, with its label
@@ -46,12 +48,17 @@ def words(text: Column) -> Column:
 
 def matching_notices(docs: DataFrame, notices=NOTICES, containment: float = 0.9, text_col: str = "text") -> DataFrame:
     """`text_hash` (xxhash64 of the text), `label` and `share` for every notice
-    of which a line of the text holds `containment` or more of the words."""
+    of which a block of the text holds `containment` or more of the words."""
     spark = docs.sparkSession
     sets = [(i, label, sorted(set(notice.split()))) for i, (notice, label) in enumerate(notices)]
     needed = {i: ceil(containment * len(s) - 1e-9) for i, _, s in sets}
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, _, s in sets for w in s})))
-    lines = docs.select(F.xxhash64(text_col).alias("text_hash"), F.explode(F.split(text_col, "\n")).alias("line"))
+    # a match lacks so few words of a notice that it holds one of its longest
+    longest = {w for i, _, s in sets for w in sorted(s, key=lambda w: (-len(w), w))[:len(s) - needed[i] + 1]}
+    likely = "(?i)" + "|".join(sorted(map(re.escape, longest)))
+    split = docs.where(F.col(text_col).rlike(likely)).select(F.xxhash64(text_col).alias("text_hash"), F.split(text_col, "\n").alias("lines"))
+    blocks = F.transform("lines", lambda _, i: F.array_join(F.slice("lines", i + 1, BLOCK), " "))
+    lines = split.select("text_hash", F.explode(blocks).alias("line")).where(F.col("line").rlike(likely))
     # only words of notices can be in an overlap
     blocks = lines.select("text_hash", F.array_intersect(words(F.col("line")), vocabulary).alias("held"))
     blocks = saved(blocks.where(F.size("held") >= min(needed.values())).distinct(), "license-lines")

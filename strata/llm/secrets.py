@@ -2,14 +2,18 @@
 
 Strings after a word such as `key` or `password` are candidates. A zstandard
 compressor is primed with common identifiers and the text around the candidate.
-How many bytes the candidate then adds shows how much of it is new: names, paths
-and repeated values compress to almost nothing, random keys hardly at all.
+How many bytes the candidate then adds, against a random string of the same length
+and alphabet, shows how much of it is new: names and paths compress well, random
+keys no better than that string.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -22,6 +26,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"(?:pass|pwd|secret|token|key|auth|credential|bearer|private|signature)", re.A | re.I)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")  # a long word of some language looks like this, too
+ASSIGNED = re.compile(r"""[:=]\s*["']?$""")
+ALPHABETS = (("abcdef", string.ascii_lowercase), ("ABCDEF", string.ascii_uppercase), (string.digits,), ("+/",), ("_-",))
 REACH = 48  # characters between a sensitive word and a candidate, and of context on each side
 # names that code and configuration use often; strings made of them are no secrets
 IDENTIFIERS = """access_key account address api_key application authorization background bucket certificate client_id
@@ -35,6 +42,20 @@ storage string structure subscription system template timestamp token transactio
 variable version workspace abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 https://www. .com .org /usr/local"""
 
 
+@lru_cache(4096)
+def random_like(alphabet: str, length: int) -> str:
+    """A repeatable random string."""
+    pick = random.Random(length)
+    return "".join(pick.choice(alphabet) for _ in range(length))
+
+
+def alphabet_of(text: str) -> str:
+    """The usual alphabet that `text` is drawn from; letters up to f only may be hexadecimal digits."""
+    held = set(text)
+    return "".join(next((a for a in sizes if held.isdisjoint(set(sizes[-1]) - set(a))), sizes[-1])
+                   for sizes in ALPHABETS if not held.isdisjoint(sizes[-1])) or "="
+
+
 class Novelty:
     """Marginal compressed bytes of a string, given its surroundings."""
 
@@ -43,13 +64,16 @@ class Novelty:
         self._compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_checksum=False, write_content_size=False)
 
     def share(self, context: str, candidate: str) -> float:
-        """Added bytes for each byte of `candidate`: near 0 for known text, towards 0.75 for random base64."""
-        alone = len(self._compressor.compress(context.encode()))
-        return (len(self._compressor.compress((context + candidate).encode())) - alone) / max(1, len(candidate.encode()))
+        """The bytes that `candidate` adds to `context`, for each byte that a random string like it
+        adds: near 0 for known text, about 1 for random keys."""
+        alone, new, chance = (len(self._compressor.compress((context + s).encode()))
+                              for s in ("", candidate, random_like(alphabet_of(candidate), len(candidate))))
+        return (new - alone) / max(1, chance - alone)
 
 
-def find_secrets(text: str | None, novelty: Novelty, least: float = 0.75) -> list[tuple[int, str, int]]:
-    """`(start, kind, end)` of every secret in `text`, in code points, sorted by start, then kind."""
+def find_secrets(text: str | None, novelty: Novelty, least: float = 0.85) -> list[tuple[int, str, int]]:
+    """`(start, kind, end)` of every secret in `text`, in code points, sorted by start, then kind.
+    A string that could be a word counts only where it is assigned, as in `key = ...`."""
     text = text or ""
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
@@ -57,13 +81,16 @@ def find_secrets(text: str | None, novelty: Novelty, least: float = 0.75) -> lis
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         before = text[max(0, a - REACH):a]
-        if SENSITIVE.search(before) and any(c.isdigit() for c in m[0]):
-            if novelty.share(before + text[b:b + REACH], m[0]) >= least:
+        if SENSITIVE.search(before) and (not WORD.fullmatch(m[0]) or ASSIGNED.search(before)):
+            # a repeat of the string is no context: only what lies between it and this place
+            reach = REACH + len(m[0])
+            around = text[max(0, a - reach):a].split(m[0])[-1][-REACH:] + text[b:b + reach].split(m[0])[0][:REACH]
+            if novelty.share(around, m[0]) >= least:
                 found.append((a, "novel", b))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
-def scan_secrets(docs: DataFrame, least: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, least: float = 0.85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and `secrets` (structs of `kind`, `start` and `end`, in code points,
     end exclusive) for every row. Null texts count as empty and repeated rows are
     scanned alike; whole texts are searched. Other columns are ignored."""

@@ -15,7 +15,7 @@ from strata.llm.licenses import scan_licenses
 from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.quality import score_quality
-from strata.llm.secrets import scan_secrets
+from strata.llm.secrets import Novelty, find_secrets, scan_secrets
 from strata.llm.sharding import assign_shards
 from strata.llm.toxicity import ToxicityModel, marginals, score_toxicity
 
@@ -135,6 +135,14 @@ def test_license_phrases_and_notices(spark):
     assert all((found[i].n_base, found[i].labels, found[i].first_word, found[i].score) == (0, "", None, 0) for i in (3, 4, 6))
 
 
+def test_wrapped_notices(spark):
+    mit = "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated files"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    gpl = "GNU General Public License\n * version 3"
+    found = {r.doc_id: r.labels for r in scan_licenses(frame(spark, [(1, mit, ""), (2, bsd, ""), (3, gpl, ""), (4, prose(4), "")])).collect()}
+    assert found == {1: "mit", 2: "bsd", 3: "gpl,gpl-3.0", 4: ""}
+
+
 def test_quality_keeps_prose_and_drops_symbols(spark):
     good, junk = [(i, prose(i, 1500), "") for i in range(30)], [(50 + i, prose(i + 70, 1500).replace(" ", "*** "), "") for i in range(20)]
     rows = [*good, *junk, (90, None, ""), (91, "", ""), (92, "a b c " * 40, ""), (93, "x y\n\nx y\n", "")]
@@ -152,6 +160,37 @@ def test_recurring_templates_are_dropped(spark):
     assert {r.doc_id: (r.n_lines, r.n_dropped) for r in found if r.doc_id in (3, 20, 21)} == {3: (3, 1), 20: (0, 0), 21: (1, 0)}
 
 
+@pytest.mark.parametrize("n", [12, 1500])
+def test_templates_are_dropped_at_any_size(spark, n):
+    names = [f"{a}{b}" for a in ("Al", "Be", "Co", "Di", "Ed") for b in ("an", "bo", "cy", "da", "el", "fi", "go", "hu")]
+    pick = random.Random(n)
+    rows = [(i, f"{prose(i, 9)}\nthis page was written by {pick.choice(names)} in {pick.choice(names)} today\n{prose(i + n, 9)}", "") for i in range(n)]
+    found = drop_recurring_lines(frame(spark, rows)).collect()
+    assert sum("this page" in r.text for r in found) == 0 and all(r.n_dropped == 1 for r in found)
+
+
+def test_repeated_lines_stay_once(spark):
+    passage = prose(77, 60)
+    rows = [(i, f"{prose(i, 12)}\nShare this", "") for i in range(50)]
+    rows += [(60, f"{prose(60)}\n{passage}", ""), (61, f"{passage}\n{prose(61)}", ""), (70, prose(70), ""), (71, prose(70), "")]
+    found = {r.doc_id: r for r in drop_recurring_lines(frame(spark, rows)).collect()}
+    assert sum("Share this" in r.text for r in found.values()) == 1 and sum(passage in r.text for r in found.values()) == 1
+    assert found[70].text == found[71].text == prose(70)  # equal texts are one document
+
+
+def test_groups_are_cut_only_where_no_shard_can_hold_them(spark):
+    for singles, most in ((0, 4), (160, 0)):
+        rows = [(i, prose(i // 8), "") for i in range(800)] + [(1000 + i, prose(1000 + i), "") for i in range(singles)]
+        found = assign_shards(frame(spark, rows), shards=16).collect()
+        assert len({r.doc_id for r in found}) == len(found) == len(rows)
+        for s in range(16):
+            assert sorted(r.slot for r in found if r.shard == s) == list(range(len(rows) // 16))
+        groups = {}
+        for r in found:
+            groups.setdefault(r.text_crc32, set()).add(r.shard)
+        assert sum(len(g) > 1 for g in groups.values()) <= most
+
+
 def test_shards_are_even_and_copies_stay_together(spark):
     rows = [(i, prose(i // 4), "") for i in range(160)] + [(None, None, ""), (7, prose(1), ""), (200, "", "")]
     found = assign_shards(frame(spark, rows), shards=4).collect()
@@ -170,6 +209,25 @@ def test_secrets_in_code_points(spark):
     assert found[2] == [] and found[3] == []
 
 
+@pytest.mark.parametrize("alphabet", ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz"])
+def test_random_keys_of_any_alphabet(alphabet):
+    novelty, pick, found = Novelty(), random.Random(1), 0
+    for length in (24, 40, 64, 128) * 25:  # invented keys, each standing twice
+        key = "".join(pick.choice(alphabet) for _ in range(length))
+        text = f'{prose(length, 5)} signature = "{key}" and signature = "{key}"'
+        found += sum(kind == "novel" for _, kind, _ in find_secrets(text, novelty))
+    assert found >= 190
+    for text in ("the secret authorization-endpoint", "auth_key = password_reset_confirmation", "a token characteristically"):
+        assert find_secrets(text, novelty) == []
+
+
+def test_mix_with_one_very_long_document(spark):
+    rows = [(i, prose(i, 100), "a") for i in range(1000)] + [(5000, prose(1, 100_000), "a")] + [(6000 + i, prose(i, 100), "b") for i in range(500)]
+    mixed = mix_sources(frame(spark, rows), weights=(5, 2, 1)).where("source = 'a'")
+    r = mixed.groupBy("target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).first()
+    assert r.target == pytest.approx(178_571, abs=1) and abs(r.taken - r.target) <= 100
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 20 + i % 50), ("a", "b", "c", None)[i % 4]) for i in range(800)] + [(900, None, "a"), (901, "", "d")]
     mixed = mix_sources(frame(spark, rows))
