@@ -58,14 +58,19 @@ class WordTree:
         g = self.group(at)
         return self.bases[g] - (self.bases[g] - at) // self.counts[g] * self.counts[g]
 
-    def paths(self, starts: np.ndarray):
-        """For words by their starts: class, key of the context vector, log-share
-        that counts decide, and the turns (word, node key, right or left, log-odds by count)."""
+    def ends(self, starts: np.ndarray):
+        """For words by their starts: key of the context vector, log-share that counts
+        decide, and the level at which their turns end. Words with the same key have the same turns."""
         count = self.counts[self.group(starts)]
         leaf = np.minimum(np.maximum(np.frexp(count.astype(float))[1] - 1, LEAST_BITS), self.bits)
         key = (np.int64(1) << (self.bits - leaf)) + (starts >> leaf)
         low = np.minimum(leaf, self.top)
-        share = np.log(count / (self.before(((starts >> low) + 1) << low) - self.before(starts >> low << low)))
+        return key, np.log(count / (self.before(((starts >> low) + 1) << low) - self.before(starts >> low << low))), low
+
+    def paths(self, starts: np.ndarray):
+        """For words by their starts: class, key of the context vector, log-share
+        that counts decide, and the turns (word, node key, right or left, log-odds by count)."""
+        key, share, low = self.ends(starts)
         turns = []
         for level in range(self.top, 0, -1):
             word = np.flatnonzero(low < level)
@@ -105,11 +110,15 @@ class BlockNetwork:
 
     def __init__(self, tree: WordTree, starts: np.ndarray):
         self.tree = tree
-        self.classes, context, self.share, (word, node, self.right, self.odds) = tree.paths(starts)
+        keys, self.share, _ = tree.ends(starts)
+        # most words are rare and share their turns, which are held once: `path` has each word's
+        _, one, self.path = np.unique(keys, return_index=True, return_inverse=True)
+        self.classes, context, _, (word, node, right, self.odds) = tree.paths(starts[one])
+        self.right = right.astype(np.float32)
         used, places = np.unique(np.concatenate([context, node]), return_inverse=True)
         self.keys = np.concatenate([-1 - np.arange(SHARED), used])
         self.context, self.node = places[:len(context)] + SHARED, places[len(context):] + SHARED
-        self.turns = np.bincount(word, minlength=len(starts))
+        self.turns = np.bincount(word, minlength=len(one))
         self.first = np.cumsum(self.turns) - self.turns
         self.vectors = first_vectors(self.keys)
         self.vectors[self.node] = 0
@@ -132,8 +141,8 @@ class BlockNetwork:
     def step(self, words: np.ndarray, doc: np.ndarray, a: int, b: int, rate: float = 0.0) -> np.ndarray:
         """Log-probabilities of the words from `a` to `b`; with a `rate`, also learns from them."""
         low, high = max(0, a + OFFSETS[0]), min(len(words), b + OFFSETS[-1])
-        near = np.append(self.context[words[low:high]], SHARED - 1)
-        x, at, target = self.vectors.take(near, axis=0), np.arange(a, b), words[a:b]
+        near = np.append(self.context[self.path[words[low:high]]], SHARED - 1)
+        x, at, target = self.vectors.take(near, axis=0), np.arange(a, b), self.path[words[a:b]]
         hidden, places = np.zeros((b - a, HIDDEN), np.float32), []
         for j, o in enumerate(OFFSETS):
             there = np.clip(at + o, 0, len(words) - 1)
@@ -146,22 +155,33 @@ class BlockNetwork:
         np.exp(p, out=p)
         p /= p.sum(axis=1, keepdims=True)
         row, kind = np.arange(b - a), self.classes[target]
-        result = self.share[target] + np.log(np.maximum(p[row, kind], 1e-30))
+        result = self.share[words[a:b]] + np.log(np.maximum(p[row, kind], 1e-30))
+        if rate:
+            p[row, kind] -= 1
+            back = p @ self.out
 
+        # with the longest paths in front, the words that still have a turn to take are a slice
         turns = self.turns[target]
-        each = np.repeat(row, turns)
-        turn = np.arange(len(each)) + np.repeat(self.first[target] - (np.cumsum(turns) - turns), turns)
-        node, right = self.node[turn], self.right[turn]
-        u, h = self.vectors.take(node, axis=0), hidden.take(each, axis=0)
-        z = np.einsum("ij,ij->i", u, h) + self.odds[turn]
-        against = np.minimum(np.where(right == 1, -z, z), 80)
-        result += np.bincount(each, -np.log1p(np.exp(against)), b - a)
+        order = np.argsort(-turns, kind="stable")
+        first, h, chance, pull = self.first[target[order]], hidden[order], np.zeros(b - a, np.float32), np.zeros_like(hidden)
+        nodes, changes = [], []
+        for k, left in enumerate(len(turns) - np.cumsum(np.bincount(turns))[:-1]):
+            turn = first[:left] + k
+            node, right = self.node[turn], self.right[turn]
+            u = self.vectors.take(node, axis=0)
+            z = np.einsum("ij,ij->i", u, h[:left]) + self.odds[turn]
+            against = np.exp(np.minimum((1 - 2 * right) * z, 80))
+            chance[:left] -= np.log1p(against)
+            if rate:
+                wrong = ((1 - 2 * right) * (against / (1 + against)))[:, None]
+                pull[:left] += wrong * u
+                nodes.append(node)
+                changes.append(wrong * h[:left])
+        result[order] += chance
         if not rate:
             return result
 
-        p[row, kind] -= 1
-        wrong = (1 / (1 + np.exp(np.minimum(-z, 80))) - right).astype(np.float32)[:, None]
-        back = p @ self.out + row_sums(each, wrong * u, b - a)
+        back[order] += pull
         back *= 1 - hidden * hidden
         shared, dx = np.zeros((SHARED, HIDDEN), np.float32), np.zeros_like(x)
         for j, place in enumerate(places):
@@ -175,7 +195,7 @@ class BlockNetwork:
         shared[first + CLASSES:-1] = p.sum(axis=0).reshape(-1, HIDDEN)
         shared[-1] = dx[-1]
         shared /= b - a
-        self._learn(np.concatenate([near[:-1], node]), np.concatenate([dx[:-1], wrong * h]), rate)
+        self._learn(np.concatenate([near[:-1], *nodes]), np.concatenate([dx[:-1], *changes]), rate)
         self.squares_shared += shared * shared
         self.vectors[:SHARED] -= 0.5 * rate * shared / np.sqrt(self.squares_shared)
         return result
@@ -191,7 +211,7 @@ class BlockNetwork:
 
     def uses(self, words: np.ndarray) -> np.ndarray:
         """How often the block's words use each vector."""
-        n = np.bincount(words, minlength=len(self.turns))
+        n = np.bincount(self.path[words], minlength=len(self.turns))
         used = np.bincount(self.context, n, len(self.keys)) + np.bincount(self.node, np.repeat(n, self.turns), len(self.keys))
         used[:SHARED] = len(words)
         return used

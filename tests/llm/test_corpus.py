@@ -276,6 +276,16 @@ def test_word_tree_gives_every_word_its_share():
     assert np.exp(tree.class_odds[classes] + share + turns) == pytest.approx(counts / counts.sum(), rel=1e-5)
 
 
+def test_rare_words_share_their_turns():
+    # 65,536 words that occur once: 256 of them share a path of two turns
+    tree = masked_lm.WordTree(np.array([0]), np.array([1]), 1 << 16)
+    network = masked_lm.BlockNetwork(tree, np.arange(1 << 16))
+    assert len(network.node) == 2 * 256
+    every = np.arange(1 << 16)
+    assert np.exp(network.step(every, every, 0, len(every))).sum() == pytest.approx(1, rel=0.5)
+    assert network.uses(every)[network.context[network.path]].min() == 256
+
+
 @pytest.mark.parametrize("operator", [jaccard_components, one_per_group, scan_licenses, drop_recurring_lines, scan_secrets,
                                       mix_sources, masked_lm.score_documents])
 def test_empty_tables_give_empty_results(spark, operator):
