@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from minidata import countries, dec, write_dataset
-from strata.operators.neighbours import nearest
+from strata.operators.neighbours import candidates, nearest
 from strata.plans import studies
 from test_statistics import t_two_sided
 
@@ -25,6 +25,14 @@ def test_nearest_matches_all_pairs(spark, k, n):
                      for a, p in points.items()}
 
 
+def test_few_points_are_ranked_for_each(spark):
+    pick = random.Random(1)
+    places = {tuple(round(pick.gauss(0, 60)) for _ in range(4)) for _ in range(2_000)}
+    rows = spark.createDataFrame([(list(at), [str(at)]) for at in places], "at array<long>, ids array<string>")
+    # whole cells around a point hold hundreds of others
+    assert 6 * len(places) <= candidates(rows, 5, 4).count() <= 40 * len(places)
+
+
 def test_wage_convergence(spark, tmp_path):
     pick = np.random.default_rng(1)
     wages, expected = [], []
