@@ -163,7 +163,7 @@ class BlockNetwork:
         # with the longest paths in front, the words that still have a turn to take are a slice
         turns = self.turns[target]
         order = np.argsort(-turns, kind="stable")
-        first, h, chance, pull = self.first[target[order]], hidden[order], np.zeros(b - a, np.float32), np.zeros_like(hidden)
+        first, h, chance, pull = self.first[target[order]], hidden[order], np.zeros(b - a), np.zeros_like(hidden)
         nodes, changes = [], []
         for k, left in enumerate(len(turns) - np.cumsum(np.bincount(turns))[:-1]):
             turn = first[:left] + k
