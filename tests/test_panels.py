@@ -136,6 +136,13 @@ def test_rates_and_unemployment_panel(spark, mini):
     assert sorted((r.country_code, r.source) for r in p) == [("HV", "series"), ("NO", "cube")]
 
 
+def test_rates_leave_out_other_cells_before_the_latest_is_sought(spark, mini):
+    land = panels.Landing(spark, mini)
+    kept = land.cells("UNEMP", {"Kjonn": "0", "Alder": "15-74"}).collect()
+    assert kept and all(r.codes["Kjonn"] == "0" and r.codes["Alder"] == "15-74" for r in kept)
+    assert len(kept) < land.cells("UNEMP").count()
+
+
 def test_labels_and_pivot(spark, mini):
     h = by_key(panels.harmonise_labels(spark, mini).collect(), "label")
     assert h[("Software and telecom",)].mapped and h[("Software and telecom",)].common_name == "Technology"
