@@ -12,6 +12,7 @@ from pathlib import Path
 
 from minidata import countries, dec, write_dataset
 from strata.plans import panels, warehouse
+from strata.plans.landing import unusable
 from strata.sources.tables import read_table
 from strata.sources import versions
 
@@ -153,6 +154,13 @@ def test_rates_leave_out_other_cells_before_the_latest_is_sought(spark, mini):
     assert len(kept) < land.cells("UNEMP").count()
 
 
+def test_no_filter_parses_bodies_for_the_quarantine(spark, mini, capsys):
+    unusable("cube_docs", read_table(spark, mini, "cube_docs")).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert any("from_json" in line for line in plan)
+    assert not any("Filter" in line and "from_json" in line for line in plan)
+
+
 def test_labels_and_pivot(spark, mini):
     h = by_key(panels.harmonise_labels(spark, mini).collect(), "label")
     assert h[("Software and telecom",)].mapped and h[("Software and telecom",)].common_name == "Technology"
