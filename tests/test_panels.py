@@ -12,7 +12,7 @@ from pathlib import Path
 
 from minidata import countries, dec, write_dataset
 from strata.plans import panels, warehouse
-from strata.plans.landing import unusable
+from strata.plans.landing import current_months, unusable
 from strata.sources.tables import read_table
 from strata.sources import versions
 
@@ -161,6 +161,15 @@ def test_no_filter_parses_bodies_for_the_quarantine(spark, mini, capsys):
     assert not any("Filter" in line and "from_json" in line for line in plan)
 
 
+def test_months_leave_out_other_series_before_the_latest_is_sought(spark, mini):
+    months = panels.Landing(spark, mini).months("unemployment_rate")
+    plan = months._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Aggregate [series_id") < plan.index("LeftSemi")
+    every = current_months(panels.Landing(spark, mini).series_docs).join(months.select("series_id").distinct(), "series_id")
+    columns = ["series_id", "year", "month", "value", "doc_id", "fetched_at"]
+    assert months.count() and sorted(months.select(columns).collect()) == sorted(every.select(columns).collect())
+
+
 def test_labels_and_pivot(spark, mini):
     h = by_key(panels.harmonise_labels(spark, mini).collect(), "label")
     assert h[("Software and telecom",)].mapped and h[("Software and telecom",)].common_name == "Technology"
