@@ -138,8 +138,8 @@ class BlockNetwork:
         self.vectors = vectors[order[np.searchsorted(keys, self.keys, sorter=order)]]
         self._views()
 
-    def step(self, words: np.ndarray, doc: np.ndarray, a: int, b: int, rate: float = 0.0) -> np.ndarray:
-        """Log-probabilities of the words from `a` to `b`; with a `rate`, also learns from them."""
+    def step(self, words: np.ndarray, doc: np.ndarray, a: int, b: int, rate: float = 0.0) -> np.ndarray | None:
+        """Log-probabilities of the words from `a` to `b`; with a `rate`, learns from them instead."""
         low, high = max(0, a + OFFSETS[0]), min(len(words), b + OFFSETS[-1])
         near = np.append(self.context[self.path[words[low:high]]], SHARED - 1)
         x, at, target = self.vectors.take(near, axis=0), np.arange(a, b), self.path[words[a:b]]
@@ -155,14 +155,15 @@ class BlockNetwork:
         np.exp(p, out=p)
         p /= p.sum(axis=1, keepdims=True)
         row, kind = np.arange(b - a), self.classes[target]
-        result = self.share[words[a:b]] + np.log(np.maximum(p[row, kind], 1e-30))
         if rate:
             p[row, kind] -= 1
             back = p @ self.out
+        else:
+            result = self.share[words[a:b]] + np.log(np.maximum(p[row, kind], 1e-30))
 
         # with the longest paths in front, the words that still have a turn to take are a slice
         turns = self.turns[target]
-        order = np.argsort(-turns, kind="stable")
+        order = np.argsort(-turns.astype(np.int8), kind="stable")
         first, h, chance, pull = self.first[target[order]], hidden[order], np.zeros(b - a), np.zeros_like(hidden)
         nodes, changes = [], []
         for k, left in enumerate(len(turns) - np.cumsum(np.bincount(turns))[:-1]):
@@ -171,34 +172,34 @@ class BlockNetwork:
             u = self.vectors.take(node, axis=0)
             z = np.einsum("ij,ij->i", u, h[:left]) + self.odds[turn]
             against = np.exp(np.minimum((1 - 2 * right) * z, 80))
-            chance[:left] -= np.log1p(against)
-            if rate:
+            if not rate:
+                chance[:left] -= np.log1p(against)
+            else:
                 wrong = ((1 - 2 * right) * (against / (1 + against)))[:, None]
                 pull[:left] += wrong * u
                 nodes.append(node)
                 changes.append(wrong * h[:left])
-        result[order] += chance
         if not rate:
+            result[order] += chance
             return result
 
         back[order] += pull
         back *= 1 - hidden * hidden
         shared, dx = np.zeros((SHARED, HIDDEN), np.float32), np.zeros_like(x)
         for j, place in enumerate(places):
-            moved, inside = np.zeros_like(x), place < high - low
-            moved[place[inside]] = back[inside]
-            moved[-1] = back[~inside].sum(axis=0)
+            moved = np.zeros_like(x)
+            moved[place] = back
+            moved[-1] = back[place == high - low].sum(axis=0)  # the only place that several words share
             shared[j * HIDDEN:(j + 1) * HIDDEN] = x.T @ moved
             dx += moved @ self.mix[j].T
         first = len(OFFSETS) * HIDDEN
         shared[first:first + CLASSES] = p.T @ hidden
-        shared[first + CLASSES:-1] = p.sum(axis=0).reshape(-1, HIDDEN)
+        shared[first + CLASSES:-1] = (np.ones(b - a, np.float32) @ p).reshape(-1, HIDDEN)
         shared[-1] = dx[-1]
         shared /= b - a
         self._learn(np.concatenate([near[:-1], *nodes]), np.concatenate([dx[:-1], *changes]), rate)
         self.squares_shared += shared * shared
         self.vectors[:SHARED] -= 0.5 * rate * shared / np.sqrt(self.squares_shared)
-        return result
 
     def _learn(self, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
         place = np.zeros(len(self.keys), np.int64)
@@ -217,13 +218,10 @@ class BlockNetwork:
         return used
 
 
-def _numbers(column: pa.Array, i: int) -> np.ndarray:
-    return column[i].values.to_numpy(zero_copy_only=False)
-
-
 def _packed(batches):
-    """One row for each block: its documents' ids and sizes, its distinct words
-    with their counts, and all words as places among the distinct ones."""
+    """One row for each block: its documents' ids and sizes, all words as places
+    among the distinct ones, and these with their counts. Numbers are kept as
+    bytes, which Spark moves as a whole and not one by one."""
     names, made, held, size = ["block", "ids", "sizes", "words", "vocabulary", "counts"], 0, [], 0
 
     def block():
@@ -231,12 +229,14 @@ def _packed(batches):
         lists = table.column(1)
         sizes = pa.concat_arrays([c.value_lengths() for c in lists.chunks]).fill_null(0)
         coded = pa.concat_arrays([c.flatten() for c in lists.chunks]).dictionary_encode()
-        counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+        places = coded.indices.to_numpy()
+        counts = np.bincount(places, minlength=len(coded.dictionary))
         ids = pa.concat_arrays(table.column(0).chunks)
-        columns = [ids, sizes, coded.indices, coded.dictionary, pa.array(counts, pa.int64())]
-        number = (TaskContext.get().partitionId() << 32) + made
-        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(
-            pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns)], names)
+        numbers = [(sizes.to_numpy(), np.int32), (places, np.int32), (coded.dictionary.to_numpy(), np.int64), (counts, np.int64)]
+        return pa.RecordBatch.from_arrays([
+            pa.array([(TaskContext.get().partitionId() << 32) + made], pa.int64()),
+            pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            *(pa.array([x.astype(kind, copy=False).tobytes()], pa.binary()) for x, kind in numbers)], names)
 
     for batch in batches:
         upto = np.cumsum(batch.column(1).value_lengths().fill_null(0).to_numpy().astype(np.int64))
@@ -254,6 +254,16 @@ def _packed(batches):
         yield block()
 
 
+def _distinct_words(batches):
+    """One row for each distinct word of each block."""
+    for batch in batches:
+        for block, vocabulary, counts in zip(*batch.columns):
+            words = np.frombuffer(vocabulary.as_buffer(), np.int64)
+            columns = [np.full(len(words), block.as_py()), np.arange(len(words), dtype=np.int32), words,
+                       np.frombuffer(counts.as_buffer(), np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "at", "word", "n"])
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on all documents and score every one.
 
@@ -266,11 +276,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = F.filter(F.split(F.lower(text_col), r"\s+"), lambda w: w != "")
     rows = docs.select(F.col(id_col), F.transform(words, lambda w: F.xxhash64(w)).alias("_words"))
     id_type = rows.schema[0].dataType.simpleString()
-    blocks = saved(rows.mapInArrow(_packed, f"block long, ids array<{id_type}>, sizes array<int>, words array<int>, "
-                                            "vocabulary array<long>, counts array<long>"), "word-blocks")
+    blocks = saved(rows.mapInArrow(_packed, f"block long, ids array<{id_type}>, sizes binary, words binary, "
+                                            "vocabulary binary, counts binary"), "word-blocks")
 
-    held = blocks.select("block", F.posexplode(F.arrays_zip("vocabulary", "counts")).alias("at", "w")).select(
-        "block", "at", F.col("w.vocabulary").alias("word"), F.col("w.counts").alias("n"))
+    held = blocks.select("block", "vocabulary", "counts").mapInArrow(_distinct_words, "block long, at int, word long, n long")
     vocabulary = saved(held.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     # one row for each distinct count
     before = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
@@ -284,53 +293,50 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tree = spark.sparkContext.broadcast((bases, counts, total))
     ranked = global_row_number(vocabulary, [F.desc("n"), "word"]).join(F.broadcast(groups), "n")
     placed = ranked.select("word", (F.col("base") + (F.col("_rn") - 1 - F.col("rank")) * F.col("n")).alias("start"))
-    starts = saved(held.join(placed, "word").groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("at", "start"))).getField("start").alias("starts")), "block-words")
-    ready = blocks.select("block", "ids", "sizes", "words").join(starts, "block", "left")
+    starts = held.join(placed, "word").select("block", "at", "start")
 
-    def opened(batch, i):
-        if not batch.column("starts")[i].is_valid:
-            return None, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        sizes = _numbers(batch.column("sizes"), i)
-        return (BlockNetwork(WordTree(*tree.value), _numbers(batch.column("starts"), i)),
-                _numbers(batch.column("words"), i), np.repeat(np.arange(len(sizes)), sizes))
+    def opened(block: pa.Table, starts: np.ndarray):
+        sizes, words = (np.frombuffer(block.column(c)[0].as_buffer(), np.int32) for c in ("sizes", "words"))
+        network = BlockNetwork(WordTree(*tree.value), starts) if len(starts) else None
+        return network, words, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), sizes.astype(np.int64)
 
     values = [f"v{i}" for i in range(HIDDEN)]
-
-    def train(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                network, flat, doc = opened(batch, i)
-                if network:
-                    for at in range(0, len(flat), STEP):
-                        network.step(flat, doc, at, min(at + STEP, len(flat)), rate=0.2)
-                    block = np.full(len(network.keys), batch.column("block")[i].as_py())
-                    columns = [block, network.keys, network.uses(flat), *network.vectors.T.copy()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "key", "uses", *values])
-
-    copies = saved(ready.drop("ids").mapInArrow(
-        train, "block long, key long, uses double, " + ", ".join(f"{v} float" for v in values)), "block-vectors")
+    trained = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("uses", pa.float64()),
+                         *((v, pa.float32()) for v in values), ("starts", pa.binary())])
+
+    def train(block: pa.Table, words: pa.Table) -> pa.Table:
+        starts = np.empty(words.num_rows, np.int64)
+        starts[words.column("at").to_numpy()] = words.column("start").to_numpy()
+        network, flat, doc, _ = opened(block, starts)
+        if not network:
+            return trained.empty_table()
+        for at in range(0, len(flat), STEP):
+            network.step(flat, doc, at, min(at + STEP, len(flat)), rate=0.2)
+        n = len(network.keys)
+        # the first row also keeps the places of the block's words, for scoring
+        return pa.table([np.full(n, block.column("block")[0].as_py()), network.keys, network.uses(flat).astype(float),
+                         *network.vectors.T.copy(), pa.array([starts.tobytes()] + [None] * (n - 1), pa.binary())], trained)
+
+    def by_block(df: DataFrame):
+        return df.groupBy("block")
+
+    copies = saved(by_block(blocks.select("block", "sizes", "words")).cogroup(by_block(starts)).applyInArrow(
+        train, "block long, key long, uses double, " + ", ".join(f"{v} float" for v in values) + ", starts binary"), "block-vectors")
     vectors = copies.groupBy("key").agg(*((F.sum(F.col(v) * F.col("uses")) / F.sum("uses")).cast("float").alias(v) for v in values))
-    vectors = vectors.select("key", F.array(*values).alias("vector"))
-    needed = copies.select("block", "key").join(vectors, "key").groupBy("block").agg(
-        F.collect_list(F.struct("key", "vector")).alias("vectors"))
-
-    def score(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                network, flat, doc = opened(batch, i)
-                each = np.zeros(len(flat))
-                if network:
-                    keys, vectors = batch.column("vectors")[i].values.flatten()
-                    network.load(keys.to_numpy(), vectors.flatten().to_numpy().reshape(-1, HIDDEN))
-                    for at in range(0, len(flat), STEP):
-                        upto = min(at + STEP, len(flat))
-                        each[at:upto] = network.step(flat, doc, at, upto)
-                sizes = _numbers(batch.column("sizes"), i).astype(np.int64)
-                total = np.bincount(doc, each, len(sizes))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("ids")[i].values, pa.array(sizes), pa.array(total), pa.array(total / np.maximum(sizes, 1))],
-                    [id_col, "n_tokens", "log_likelihood", "mean_log_likelihood"])
-
-    return ready.join(needed, "block", "left").mapInArrow(
+    needed = copies.select("block", "key", "starts").join(vectors, "key")
+
+    def score(block: pa.Table, vectors: pa.Table) -> pa.Table:
+        packed = vectors.column("starts").drop_null()
+        network, flat, doc, sizes = opened(block, np.frombuffer(packed[0].as_buffer() if len(packed) else b"", np.int64))
+        each = np.zeros(len(flat))
+        if network:
+            network.load(vectors.column("key").to_numpy(), np.stack([vectors.column(v).to_numpy() for v in values], axis=1))
+            for at in range(0, len(flat), STEP):
+                upto = min(at + STEP, len(flat))
+                each[at:upto] = network.step(flat, doc, at, upto)
+        total = np.bincount(doc, each, len(sizes)).astype(float)
+        return pa.table([block.column("ids")[0].values, sizes, total, total / np.maximum(sizes, 1)],
+                        [id_col, "n_tokens", "log_likelihood", "mean_log_likelihood"])
+
+    return by_block(blocks.select("block", "ids", "sizes", "words")).cogroup(by_block(needed)).applyInArrow(
         score, f"`{id_col}` {id_type}, n_tokens long, log_likelihood double, mean_log_likelihood double")

@@ -266,6 +266,14 @@ def test_network_tells_words_of_equal_count_apart(spark):
     assert np.mean([found[i] for i in range(512)]) > -np.log(8) and found[9000] < -np.log(512)
 
 
+def test_network_is_given_one_block_at_a_time(spark):
+    # all blocks of a task at once, or a block's words as one nested array, need memory for the task's whole input
+    scored = masked_lm.score_documents(frame(spark, [(1, "one two three", ""), (2, None, "")]))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("FlatMapCoGroupsInArrow") and "collect_list" not in plan
+    assert {r.doc_id: r.n_tokens for r in scored.collect()} == {1: 3, 2: 0}
+
+
 def test_word_tree_gives_every_word_its_share():
     counts = np.array([900, 70, 70, 9, 3, 3, 3, 1, 1])
     starts = np.cumsum(counts) - counts
