@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,32 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, *by: str) -> DataFrame:
     """`df` written to a fresh folder under the cluster's shared checkpoint
     folder and read back: the work is done once, the lineage is cut, and a lost
-    executor costs only the reads it was serving."""
+    executor costs only the reads it was serving. Rows with one value of the
+    columns `by` can be read without the others."""
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within this context Spark deletes the shuffle files of a query as soon as it
+    ends, and not some time later: for jobs whose steps are all saved."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark `df` for broadcast if it has at most `rows` rows; a larger table is
     left to an ordinary shuffled join, which gives the same result."""

@@ -1,8 +1,11 @@
 """Corpus operators on small rows built here, odd ones included. All texts, labels
 and credentials are made up for the tests."""
 
+import os
 import random
 from itertools import combinations
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import numpy as np
 import pytest
@@ -274,6 +277,27 @@ def test_network_is_given_one_block_at_a_time(spark):
     assert {r.doc_id: r.n_tokens for r in scored.collect()} == {1: 3, 2: 0}
 
 
+def test_network_keeps_no_copy_of_its_vectors_for_each_block(spark, monkeypatch):
+    # every block uses nearly all vectors, so a copy for each takes more disk than the texts
+    drawn = np.random.default_rng(5).integers(0, 3000, (24, 10_000))
+    docs = frame(spark, [(i, " ".join(f"w{w}" for w in words), "") for i, words in enumerate(drawn)]).repartitionByRange(12, "doc_id")
+    kept, saved = {}, masked_lm.saved
+
+    def noted(df, job, *by):
+        kept.setdefault(job, []).append(saved(df, job, *by))
+        return kept[job][-1]
+
+    monkeypatch.setattr(masked_lm, "saved", noted)
+    at_once = {r.doc_id: r.log_likelihood for r in masked_lm.score_documents(docs).collect()}
+    size = sum(os.path.getsize(url2pathname(urlparse(f).path)) for f in kept["block-vectors"][0].inputFiles())
+    assert size < 12 * 1000 * 64 / 4  # some 1,000 vectors of 64 bytes
+
+    monkeypatch.setattr(masked_lm, "BLOCK", 0)  # as if the corpus were too large to go through at once
+    in_parts = {r.doc_id: r.log_likelihood for r in masked_lm.score_documents(docs).collect()}
+    assert len(kept["block-vectors"]) == 1 + masked_lm.WAVES
+    assert in_parts == pytest.approx(at_once, rel=1e-5)
+
+
 def test_word_tree_gives_every_word_its_share():
     counts = np.array([900, 70, 70, 9, 3, 3, 3, 1, 1])
     starts = np.cumsum(counts) - counts
